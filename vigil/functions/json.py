@@ -45,3 +45,28 @@ def has_key(text: Column, parsed_field: Column, key: str) -> Column:
         text.contains(f'"{key}"'),
         F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False)),
     ).otherwise(F.lit(False))
+
+
+def ddl_struct(ddl: str) -> str:
+    """Turn a ``name type, ...`` field list into ``struct<name:type, ...>``."""
+    out, depth, buf = [], 0, ""
+    for ch in ddl:
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append(buf.strip())
+            buf = ""
+        else:
+            buf += ch
+    out.append(buf.strip())
+    fields = []
+    for f in out:
+        if f.startswith("`"):
+            end = f.index("`", 1)
+            name, rest = f[: end + 1], f[end + 1:].strip()
+        else:
+            name, rest = f.split(" ", 1)
+        fields.append(f"{name}:{rest.strip()}")
+    return "struct<" + ", ".join(fields) + ">"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import normalize, stats
+from vigil.operators import findings, normalize, stats
 from vigil.sources.tables import read_table
 
 # The as-of instant of the standard batch runs: the end of the stored quarter.
@@ -76,3 +76,63 @@ def normalize_vpc_flow_job(spark: SparkSession, root: str, as_of: str = QUARTER_
 def normalize_generic_job(spark: SparkSession, root: str, as_of: str = QUARTER_END) -> DataFrame:
     """Generic application records as events."""
     return normalize.normalize_generic(_t(spark, root, "raw_logs"), as_of)
+
+
+# ------------------------------------------------------- scanner report jobs
+def _reports(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "scan_reports")
+
+
+def cyclonedx_components_job(spark: SparkSession, root: str) -> DataFrame:
+    """Components of every CycloneDX SBOM report."""
+    return findings.cyclonedx_components(_reports(spark, root))
+
+
+def spdx_components_job(spark: SparkSession, root: str) -> DataFrame:
+    """Packages of every SPDX SBOM report."""
+    return findings.spdx_components(_reports(spark, root))
+
+
+def grype_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of every grype report."""
+    return findings.grype_findings(_reports(spark, root))
+
+
+def trivy_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of every trivy report."""
+    return findings.trivy_findings(_reports(spark, root))
+
+
+def nuclei_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of every nuclei run."""
+    return findings.nuclei_findings(_reports(spark, root))
+
+
+def checkov_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failed checks of every checkov report."""
+    return findings.checkov_findings(_reports(spark, root))
+
+
+def zap_report_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of every ZAP JSON report."""
+    return findings.zap_report_findings(_reports(spark, root))
+
+
+def zap_alert_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of every ZAP API alert list."""
+    return findings.zap_alert_findings(_reports(spark, root))
+
+
+def zap_console_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alert lines of every ZAP console output."""
+    return findings.zap_console_findings(_reports(spark, root))
+
+
+def prowler_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Posture findings of every prowler run."""
+    return findings.prowler_findings(_reports(spark, root))
+
+
+def scoutsuite_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Posture findings of every ScoutSuite report."""
+    return findings.scoutsuite_findings(_reports(spark, root))
