@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import findings, normalize, stats
+from vigil.operators import (correlate, findings, normalize, policies, reports, search, stats,
+                             timeline)
 from vigil.sources.tables import read_table
 
 # The as-of instant of the standard batch runs: the end of the stored quarter.
@@ -136,3 +137,295 @@ def prowler_findings_job(spark: SparkSession, root: str) -> DataFrame:
 def scoutsuite_findings_job(spark: SparkSession, root: str) -> DataFrame:
     """Posture findings of every ScoutSuite report."""
     return findings.scoutsuite_findings(_reports(spark, root))
+
+
+# ------------------------------------------------------------- stored events
+# Example subjects of the investigation jobs.
+EXAMPLE_IP = "203.0.113.66"
+EXAMPLE_PACKAGE = "corvane"
+
+
+def log_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    """Event count and time range of the event store."""
+    return stats.log_overview(_t(spark, root, "logs"))
+
+
+def logs_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events per source."""
+    return stats.logs_by_source(_t(spark, root, "logs"))
+
+
+def logs_by_source_type_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events per source type."""
+    return stats.logs_by_source_type(_t(spark, root, "logs"))
+
+
+def logs_by_severity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events per severity."""
+    return stats.logs_by_severity(_t(spark, root, "logs"))
+
+
+def ip_profile_job(spark: SparkSession, root: str, ip: str = EXAMPLE_IP) -> DataFrame:
+    """First and last sighting and event count of one source IP."""
+    return stats.ip_profile(_t(spark, root, "logs"), ip)
+
+
+def ip_severity_job(spark: SparkSession, root: str, ip: str = EXAMPLE_IP) -> DataFrame:
+    """Severity mix of one source IP."""
+    return stats.ip_severity(_t(spark, root, "logs"), ip)
+
+
+def ip_top_actions_job(spark: SparkSession, root: str, ip: str = EXAMPLE_IP,
+                       k: int = 10) -> DataFrame:
+    """Most frequent actions of one source IP."""
+    return stats.ip_top_actions(_t(spark, root, "logs"), ip, k)
+
+
+def top_actors_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Most frequent actors."""
+    return stats.top_actors(_t(spark, root, "logs"), k)
+
+
+def top_actions_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Most frequent actions."""
+    return stats.top_actions(_t(spark, root, "logs"), k)
+
+
+def failed_auth_job(spark: SparkSession, root: str, as_of: str = FEB_FIRST,
+                    hours: int = 24) -> DataFrame:
+    """Failed authentications per source IP and actor in the last ``hours``."""
+    return stats.failed_auth(_t(spark, root, "logs"), as_of, hours)
+
+
+def table_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored event and scan counts."""
+    return stats.table_counts(_t(spark, root, "logs"), _t(spark, root, "scan_results"))
+
+
+def log_stats_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Overview, source and severity counts, and top actors and actions."""
+    return stats.log_stats(_t(spark, root, "logs"), k)
+
+
+def all_ip_profiles_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """A profile of every source IP in one pass."""
+    return stats.all_ip_profiles(_t(spark, root, "logs"), k)
+
+
+def search_logs_job(spark: SparkSession, root: str, source: str = "", severity: str = "medium",
+                    actor: str = "", action: str = "ssh", source_ip: str = "",
+                    start_time: str = "2024-01-31 00:00:00",
+                    end_time: str = "2024-02-01 23:59:59", keyword: str = "fail",
+                    limit: int = 100) -> DataFrame:
+    """Filtered event search, newest first."""
+    return search.search_logs(_t(spark, root, "logs"), source, severity, actor, action,
+                              source_ip, start_time, end_time, keyword, limit)
+
+
+def package_logs_job(spark: SparkSession, root: str, name: str = EXAMPLE_PACKAGE,
+                     limit: int = 50) -> DataFrame:
+    """Events that mention a package."""
+    return search.package_logs(_t(spark, root, "logs"), name, limit)
+
+
+def ip_events_job(spark: SparkSession, root: str, ip: str = EXAMPLE_IP,
+                  limit: int = 200) -> DataFrame:
+    """Newest events of one source IP."""
+    return search.ip_events(_t(spark, root, "logs"), ip, limit)
+
+
+def vuln_cloud_findings_job(spark: SparkSession, root: str, vuln_id: str = "CKV_AWS",
+                            limit: int = 50) -> DataFrame:
+    """Posture findings naming a check id."""
+    return search.vuln_cloud_findings(_t(spark, root, "cloud_findings"), vuln_id, limit)
+
+
+def run_sql_job(spark: SparkSession, root: str,
+                text: str = "SELECT source, severity, count(*) AS events FROM logs "
+                            "GROUP BY source, severity ORDER BY events DESC, source, severity",
+                limit: int = 100) -> DataFrame:
+    """Ad hoc Spark SQL over the five stored tables, capped at ``limit`` rows."""
+    tables = {name: _t(spark, root, name) for name in search.STORED_TABLES}
+    return search.run_sql(spark, tables, text, limit)
+
+
+# ---------------------------------------------------------- correlation jobs
+def package_sbom_occurrences_job(spark: SparkSession, root: str, name: str = EXAMPLE_PACKAGE,
+                                 limit: int = 50) -> DataFrame:
+    """Where SBOMs list a package."""
+    return correlate.package_sbom_occurrences(_t(spark, root, "sbom_components"),
+                                              _t(spark, root, "scan_results"), name, limit)
+
+
+def package_vulnerabilities_job(spark: SparkSession, root: str, name: str = EXAMPLE_PACKAGE,
+                                limit: int = 50) -> DataFrame:
+    """Findings that name a package."""
+    return correlate.package_vulnerabilities(_t(spark, root, "vulnerabilities"),
+                                             _t(spark, root, "scan_results"), name, limit)
+
+
+def package_severity_job(spark: SparkSession, root: str, name: str = EXAMPLE_PACKAGE) -> DataFrame:
+    """Severity counts of a package's findings."""
+    return stats.package_severity(_t(spark, root, "vulnerabilities"), name)
+
+
+def vuln_scan_hits_job(spark: SparkSession, root: str, vuln_id: str = "CVE-2021") -> DataFrame:
+    """Every finding of a vulnerability id, with its scan."""
+    return correlate.vuln_scan_hits(_t(spark, root, "vulnerabilities"),
+                                    _t(spark, root, "scan_results"), vuln_id)
+
+
+def critical_cve_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Critical findings ranked by distinct affected targets."""
+    return correlate.critical_cve_spread(_t(spark, root, "vulnerabilities"),
+                                         _t(spark, root, "scan_results"))
+
+
+def approx_critical_cve_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Critical findings ranked by an estimate of distinct affected targets."""
+    return correlate.approx_critical_cve_spread(_t(spark, root, "vulnerabilities"),
+                                                _t(spark, root, "scan_results"))
+
+
+def iac_cloud_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    """IaC failures whose check id is also a live posture check."""
+    return correlate.iac_cloud_overlap(_t(spark, root, "vulnerabilities"),
+                                       _t(spark, root, "scan_results"),
+                                       _t(spark, root, "cloud_findings"))
+
+
+def component_vulnerabilities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Targets carrying packages with known findings."""
+    return correlate.component_vulnerabilities(_t(spark, root, "sbom_components"),
+                                               _t(spark, root, "vulnerabilities"))
+
+
+def vuln_log_window_job(spark: SparkSession, root: str, vuln_id: str = "CVE-2021-2",
+                        hours: int = 1) -> DataFrame:
+    """Events near the start of each scan that found a vulnerability."""
+    return correlate.vuln_log_window(_t(spark, root, "vulnerabilities"),
+                                     _t(spark, root, "scan_results"), _t(spark, root, "logs"),
+                                     vuln_id, hours)
+
+
+# --------------------------------------------------------------- report jobs
+def report_vulnerabilities_job(spark: SparkSession, root: str, limit: int = 2000) -> DataFrame:
+    """The vulnerability report section, unfiltered."""
+    return reports.report_vulnerabilities(_t(spark, root, "vulnerabilities"),
+                                          _t(spark, root, "scan_results"), limit=limit)
+
+
+def top_cves_job(spark: SparkSession, root: str, date_from: str = reports.REPORT_FROM,
+                 date_to: str = reports.REPORT_TO, k: int = 10) -> DataFrame:
+    """Highest-CVSS findings of the report window."""
+    return reports.top_cves(_t(spark, root, "vulnerabilities"), _t(spark, root, "scan_results"),
+                            date_from, date_to, k)
+
+
+def executive_severity_job(spark: SparkSession, root: str, date_from: str = reports.REPORT_FROM,
+                           date_to: str = reports.REPORT_TO) -> DataFrame:
+    """Findings per severity in the report window."""
+    return reports.executive_severity(_t(spark, root, "vulnerabilities"),
+                                      _t(spark, root, "scan_results"), date_from, date_to)
+
+
+def scan_activity_job(spark: SparkSession, root: str, date_from: str = reports.REPORT_FROM,
+                      date_to: str = reports.REPORT_TO) -> DataFrame:
+    """Scan counts per type in the report window."""
+    return reports.scan_activity(_t(spark, root, "scan_results"), date_from, date_to)
+
+
+def risk_score_job(spark: SparkSession, root: str, date_from: str = reports.REPORT_FROM,
+                   date_to: str = reports.REPORT_TO) -> DataFrame:
+    """Risk score of the report window."""
+    return reports.risk_score(_t(spark, root, "vulnerabilities"), _t(spark, root, "scan_results"),
+                              date_from, date_to)
+
+
+def scan_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Findings per severity of every stored scan."""
+    return reports.scan_summary(_t(spark, root, "scan_results"), _t(spark, root, "vulnerabilities"))
+
+
+def sbom_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Component count of every SBOM scan."""
+    return reports.sbom_summary(_t(spark, root, "scan_results"), _t(spark, root, "sbom_components"))
+
+
+def severity_gate_job(spark: SparkSession, root: str, fail_on: str = "high") -> DataFrame:
+    """Release-gate verdict of every stored scan."""
+    return reports.severity_gate(_t(spark, root, "scan_results"),
+                                 _t(spark, root, "vulnerabilities"), fail_on)
+
+
+def scan_history_job(spark: SparkSession, root: str, scan_type: str = "sca",
+                     limit: int = 50) -> DataFrame:
+    """Latest stored scans of one type."""
+    return reports.scan_history(_t(spark, root, "scan_results"), scan_type, limit)
+
+
+def vulnerability_history_job(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
+    """Latest stored findings."""
+    return reports.vulnerability_history(_t(spark, root, "vulnerabilities"), limit)
+
+
+def report_sbom_job(spark: SparkSession, root: str, date_from: str = reports.REPORT_FROM,
+                    date_to: str = reports.REPORT_TO, limit: int = 5000) -> DataFrame:
+    """The SBOM report section of the report window."""
+    return reports.report_sbom(_t(spark, root, "sbom_components"), date_from, date_to, limit=limit)
+
+
+def report_cloud_job(spark: SparkSession, root: str, date_from: str = reports.REPORT_FROM,
+                     date_to: str = reports.REPORT_TO, limit: int = 2000) -> DataFrame:
+    """The cloud posture report section of the report window."""
+    return reports.report_cloud(_t(spark, root, "cloud_findings"), date_from, date_to, limit=limit)
+
+
+def scan_target_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scanned targets with kind and scan count."""
+    return reports.scan_target_inventory(_t(spark, root, "scan_results"))
+
+
+def timeline_job(spark: SparkSession, root: str, as_of: str = FEB_FIRST,
+                 hours: int = 24) -> DataFrame:
+    """Merged timeline of the last ``hours`` before ``as_of``."""
+    return timeline.timeline(_t(spark, root, "logs"), _t(spark, root, "scan_results"),
+                             _t(spark, root, "cloud_findings"), as_of, hours)
+
+
+def audit_trail_job(spark: SparkSession, root: str, start: str = "2024-01-31 00:00:00",
+                    end: str = FEB_FIRST) -> DataFrame:
+    """Events and scans of an incident window."""
+    return timeline.audit_trail(_t(spark, root, "logs"), _t(spark, root, "scan_results"),
+                                start, end)
+
+
+# ---------------------------------------------------------------- policy jobs
+def upsert_policies_job(spark: SparkSession, root: str) -> DataFrame:
+    """The current policy of every (tool, name)."""
+    return policies.upsert_policies(_t(spark, root, "policies"))
+
+
+def apply_policies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored findings that pass each current policy of their tool."""
+    return policies.apply_policies(_t(spark, root, "policies"),
+                                   _t(spark, root, "vulnerabilities"),
+                                   _t(spark, root, "scan_results"))
+
+
+def filter_findings_job(spark: SparkSession, root: str,
+                        severities: tuple[str, ...] = ("critical", "high"),
+                        only_fixed: bool = True, checks: tuple[str, ...] = (),
+                        skip_checks: tuple[str, ...] = ("CKV_AWS_1", "CKV_K8S_8")) -> DataFrame:
+    """Stored findings kept by a severity list, fix availability and check ids."""
+    return policies.filter_findings(_t(spark, root, "vulnerabilities"), list(severities),
+                                    only_fixed, list(checks), list(skip_checks))
+
+
+def filter_cloud_findings_job(spark: SparkSession, root: str,
+                              services: tuple[str, ...] = ("iam", "s3"),
+                              regions: tuple[str, ...] = (),
+                              compliance: tuple[str, ...] = ("cis",)) -> DataFrame:
+    """Posture findings scoped to services, regions and frameworks."""
+    return policies.filter_cloud_findings(_t(spark, root, "cloud_findings"), list(services),
+                                          list(regions), list(compliance))
