@@ -10,10 +10,16 @@ as their default so they run unattended; pass your own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.operators import (correlate, findings, normalize, policies, reports, search, stats,
-                             timeline)
+                             templates, timeline)
+from vigil.plans import export, investigate, scans, store
+from vigil.schemas import LOGS, RAW_LOGS
+from vigil.session import scratch_path
+from vigil.sources import logs as log_sources
 from vigil.sources.tables import read_table
+from vigil.streaming import jobs as streaming
 
 # The as-of instant of the standard batch runs: the end of the stored quarter.
 QUARTER_END = "2024-04-01 00:00:00"
@@ -429,3 +435,150 @@ def filter_cloud_findings_job(spark: SparkSession, root: str,
     """Posture findings scoped to services, regions and frameworks."""
     return policies.filter_cloud_findings(_t(spark, root, "cloud_findings"), list(services),
                                           list(regions), list(compliance))
+
+
+# ------------------------------------------------------- scan ingestion jobs
+def ingest_scans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scan headers (status and severity summary) of every non-cloud run."""
+    return scans.ingest_scans(_reports(spark, root)).headers
+
+
+def ingest_cloud_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """One posture finding table across providers and tools."""
+    return scans.ingest_cloud_reports(_reports(spark, root)).findings.drop("pos")
+
+
+def cloud_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per posture run, findings per severity with pass and fail counts."""
+    return scans.cloud_summary(_reports(spark, root))
+
+
+def ingest_syslog_messages_job(spark: SparkSession, root: str,
+                               as_of: str = QUARTER_END) -> DataFrame:
+    """Landed syslog datagrams (``udp:`` senders) normalised into events."""
+    raw = _t(spark, root, "raw_logs")
+    landed = raw.filter(F.col("origin").startswith("udp:"))
+    result = normalize.ingest_logs(log_sources.read_syslog_messages(landed), as_of,
+                                   keep=("origin", "received_at"))
+    return result.events.select("origin", "received_at", "timestamp", "source", "source_type",
+                                "severity", "event_type", "actor", "action", "target_resource",
+                                "source_ip", "tags")
+
+
+def upsert_policies_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the policy saves and write the current policy table."""
+    out = scratch_path(spark, "policies")
+    store.write_policies(policies.upsert_policies(_t(spark, root, "policies")), out)
+    return spark.read.parquet(out)
+
+
+# --------------------------------------------------------------- export jobs
+def _export(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    tables = {name: _t(spark, root, name) for name in
+              ("vulnerabilities", "scan_results", "sbom_components", "cloud_findings")}
+    return export.export_report(spark, kind, tables, scratch_path(spark, f"report-{kind}"))
+
+
+def _export_section(spark: SparkSession, section: DataFrame, name: str,
+                    columns: list[str]) -> DataFrame:
+    path = scratch_path(spark, f"report-{name}") + "/" + name
+    export.write_section(section, path)
+    return export.read_section(spark, path, columns)
+
+
+def export_vulnerability_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The vulnerability section written as CSV; returns the written rows."""
+    section = export.vulnerability_section(_t(spark, root, "vulnerabilities"),
+                                           _t(spark, root, "scan_results"))
+    return _export_section(spark, section, "vulnerabilities", export.VULNERABILITY_COLUMNS)
+
+
+def export_sbom_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The SBOM section written as CSV; returns the written rows."""
+    section = export.sbom_section(_t(spark, root, "sbom_components"))
+    return _export_section(spark, section, "sbom", export.SBOM_COLUMNS)
+
+
+def export_cloud_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cloud section written as CSV; returns the written rows."""
+    section = export.cloud_section(_t(spark, root, "cloud_findings"))
+    return _export_section(spark, section, "cloud", export.CLOUD_COLUMNS)
+
+
+def export_executive_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The executive sections written as CSV; one row per section."""
+    return _export(spark, root, "executive")
+
+
+def export_full_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every report section written as CSV; one row per section."""
+    return _export(spark, root, "full")
+
+
+# ------------------------------------------------------------ streaming jobs
+def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run continuous ingestion over the raw feed until it is consumed, then
+    read the stream's output."""
+    base = scratch_path(spark, "stream-ingest")
+    raw = streaming.read_table_stream(spark, root, "raw_logs.parquet", RAW_LOGS)
+    q1, q2 = streaming.stream_ingest(raw, f"{base}/events", f"{base}/rejects",
+                                     f"{base}/checkpoint", available_now=True)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    return spark.read.parquet(f"{base}/events")
+
+
+def stream_log_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts per source and severity after the whole table streamed in."""
+    base = scratch_path(spark, "stream-counts")
+    logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
+    streaming.stream_log_counts(logs, f"{base}/snapshot", f"{base}/checkpoint",
+                                available_now=True).awaitTermination()
+    return spark.read.parquet(f"{base}/snapshot")
+
+
+def stream_failed_auth_job(spark: SparkSession, root: str, window: str = "24 hours",
+                           delay: str = "1 hour") -> DataFrame:
+    """Daily failed-authentication windows, every window kept (complete mode)."""
+    base = scratch_path(spark, "stream-auth")
+    logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
+    streaming.stream_failed_auth(logs, f"{base}/snapshot", f"{base}/checkpoint", window,
+                                 None, delay, "complete", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{base}/snapshot")
+
+
+def stream_failed_auth_late_job(spark: SparkSession, root: str, window: str = "24 hours",
+                                delay: str = "1 hour") -> DataFrame:
+    """Daily failed-authentication windows emitted as they close, dropping
+    events that arrive behind the watermark (append mode)."""
+    base = scratch_path(spark, "stream-auth-late")
+    logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
+    streaming.stream_failed_auth(logs, f"{base}/windows", f"{base}/checkpoint", window,
+                                 None, delay, "append", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{base}/windows")
+
+
+# --------------------------------------------------------- investigation jobs
+def investigate_ip_job(spark: SparkSession, root: str, ip: str = EXAMPLE_IP) -> DataFrame:
+    """Profile, severity mix, top actions and recent events of an IP."""
+    return investigate.flatten(investigate.investigate_ip(_t(spark, root, "logs"), ip))
+
+
+def investigate_package_job(spark: SparkSession, root: str,
+                            name: str = EXAMPLE_PACKAGE) -> DataFrame:
+    """SBOM listings, findings, log mentions and severity counts of a package."""
+    return investigate.flatten(investigate.investigate_package(
+        _t(spark, root, "sbom_components"), _t(spark, root, "scan_results"),
+        _t(spark, root, "vulnerabilities"), _t(spark, root, "logs"), name))
+
+
+def investigate_vuln_job(spark: SparkSession, root: str, vuln_id: str = "CVE-2021-2") -> DataFrame:
+    """Scans, posture findings and nearby events of a vulnerability."""
+    return investigate.flatten(investigate.investigate_vuln(
+        _t(spark, root, "vulnerabilities"), _t(spark, root, "scan_results"),
+        _t(spark, root, "cloud_findings"), _t(spark, root, "logs"), vuln_id))
+
+
+def log_template_mining_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring message templates of the stored events with their counts."""
+    return templates.log_template_mining(_t(spark, root, "logs"))
