@@ -2,7 +2,7 @@
 
 Event times arrive in four accepted layouts; anything else falls back to the
 caller's ``as_of`` (a literal in batch jobs, the receipt time in streams).
-Each layout is checked with an anchored pattern and assembled with
+All layouts are matched by one anchored pattern and assembled with
 ``try_make_timestamp``, so impossible dates become null instead of failing
 the task, and a numeric offset is converted to UTC.
 """
@@ -14,20 +14,17 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigil.functions.regex import search_groups
+
 # Field patterns of the accepted layouts: a 4-digit year, 1-2 digit month,
 # day, hour, minute and second, as strict strptime-style parsing accepts them.
 # Seconds stop at 59: a leap second is not a valid time of day.
 _DATE = r"(\d{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])"
 _TIME = r"(2[0-3]|[01]\d|\d):([0-5]\d|\d):([0-5]\d|\d)"
 
-# The accepted layouts, tried in this order:
+# The accepted layouts:
 #   yyyy-MM-ddTHH:mm:ssZ, yyyy-MM-ddTHH:mm:ss.ffffffZ (1-6 digits),
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss+HH[:]MM (any numeric offset).
-ISO_Z = rf"(?i)^{_DATE}T{_TIME}Z$"
-ISO_FRACTION_Z = rf"(?i)^{_DATE}T{_TIME}\.(\d{{1,6}})Z$"
-SPACED = rf"(?i)^{_DATE}\s+{_TIME}$"
-ISO_OFFSET = rf"(?i)^{_DATE}T{_TIME}([+-])(\d\d):?([0-5]\d)$"
-
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun",
           "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -43,40 +40,32 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp")
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).cast("int")
-
-
-def _seconds(col: Column, pattern: str, sec_idx: int, frac_idx: int | None) -> Column:
-    sec = F.regexp_extract(col, pattern, sec_idx)
-    if frac_idx is None:
-        return sec.cast("decimal(8,6)")
-    frac = F.rpad(F.regexp_extract(col, pattern, frac_idx), 6, "0")
-    return F.concat(sec, F.lit("."), frac).cast("decimal(8,6)")
-
-
-def _make(col: Column, pattern: str, frac_idx: int | None = None,
-          zone: Column | None = None) -> Column:
-    args = [_group(col, pattern, i) for i in range(1, 6)]
-    args.append(_seconds(col, pattern, 6, frac_idx))
-    if zone is not None:
-        args.append(zone)
-    return F.when(col.rlike(pattern), F.try_make_timestamp(*args))
+# All four layouts in one pattern: date, separator, clock, then an optional
+# fraction, a Z, or a numeric offset. Which combinations are accepted is
+# decided from the captured pieces, so each text is matched only once.
+ANY_LAYOUT = (
+    rf"(?i)^{_DATE}(T|\s+){_TIME}(?:\.(\d{{1,6}}))?(Z|[+-]\d\d:?[0-5]\d)?$"
+)
 
 
 def parse_event_time(col: Column, as_of) -> Column:
     """Parse an event-time text in one of the four layouts, else ``as_of``."""
-    offset_zone = F.concat(
-        F.regexp_extract(col, ISO_OFFSET, 7),
-        F.regexp_extract(col, ISO_OFFSET, 8), F.lit(":"),
-        F.regexp_extract(col, ISO_OFFSET, 9))
-    return F.coalesce(
-        _make(col, ISO_Z, zone=F.lit("UTC")),
-        _make(col, ISO_FRACTION_Z, frac_idx=7, zone=F.lit("UTC")),
-        _make(col, SPACED, zone=F.lit("UTC")),
-        _make(col, ISO_OFFSET, zone=offset_zone),
-        as_timestamp(as_of),
-    )
+    g = search_groups(col, ANY_LAYOUT, 9, anchored=True)
+    year, month, day, sep, hour, minute, second, frac, zone = [g[i] for i in range(9)]
+    zone = F.upper(zone)
+    is_t = F.upper(sep) == "T"
+    accepted = ((is_t & (frac == "") & (zone == "Z"))
+                | (is_t & (frac != "") & (zone == "Z"))
+                | (~is_t & (frac == "") & (zone == ""))
+                | (is_t & (frac == "") & (F.length(zone) > 1)))
+    secs = F.concat(second, F.lit("."), F.rpad(frac, 6, "0")).try_cast("decimal(8,6)")
+    offset = F.regexp_replace(zone, r"^([+-]\d\d):?(\d\d)$", "$1:$2")
+    tz = F.when(zone == "Z", F.lit("UTC")).when(zone == "", F.lit("UTC")).otherwise(offset)
+    made = F.try_make_timestamp(year.try_cast("int"), month.try_cast("int"),
+                                F.trim(day).try_cast("int"), hour.try_cast("int"),
+                                minute.try_cast("int"), secs, tz)
+    parsed = F.when(col.rlike(ANY_LAYOUT) & accepted, made)
+    return F.coalesce(parsed, as_timestamp(as_of))
 
 
 def syslog_time(month: Column, day: Column, clock: Column, as_of) -> Column:

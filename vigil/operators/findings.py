@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions import spread
 from vigil.functions.json import ddl_struct, parse_envelope
 from vigil.functions.text import strip
 from vigil.schemas import (CHECKOV_REPORT_JSON, GRYPE_REPORT_JSON, NUCLEI_LINE_JSON,
@@ -207,7 +208,11 @@ def nuclei_array(payload: Column) -> Column:
 
 
 def checkov_array(payload: Column) -> Column:
-    doc = document(payload, CHECKOV_REPORT_JSON)
+    """Failed checks of a checkov report whose root is an object or a list;
+    a lone object is read as a one-item list."""
+    text = strip(payload)
+    as_list = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    doc = parse_envelope(as_list, CHECKOV_REPORT_JSON)
     checks = F.flatten(F.transform(F.coalesce(doc["v"], F.array()),
                                    lambda b: F.coalesce(b["results"]["failed_checks"], F.array())))
 
@@ -369,7 +374,7 @@ def scoutsuite_array(payload: Column) -> Column:
 
 # ------------------------------------------------------------ per-tool jobs
 def _explode(reports: DataFrame, arr: Column, fields: list[str], keep: list[str]) -> DataFrame:
-    out = reports.select(*keep, F.posexplode(arr).alias("pos", "f"))
+    out = spread(reports).select(*keep, F.posexplode(arr).alias("pos", "f"))
     return out.select(*keep, "pos", *[F.col("f")[f].alias(f) for f in fields])
 
 
