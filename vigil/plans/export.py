@@ -2,7 +2,8 @@
 
 Each section is written as one CSV dataset with a header: timestamps as
 ``yyyy-MM-ddTHH:mm:ss`` (UTC), arrays joined with ``", "``, null values as
-empty text. A capped section is a single ordered partition, so its file
+empty text, quotes doubled as RFC 4180 has it (values may span lines).
+A capped section is a single ordered partition, so its file
 keeps the report order; an uncapped one is range-partitioned by the sort
 and its part files follow the order.
 """
@@ -44,13 +45,16 @@ def as_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def write_section(df: DataFrame, path: str) -> None:
     """Write one section as CSV with a header."""
-    df.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
+    (df.write.mode("errorifexists").option("header", True).option("emptyValue", "")
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_section(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a written section back as text columns ('' for empty)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.option("header", True).schema(schema).csv(path)
+    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+          .schema(schema).csv(path))
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
