@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions import spread
+from vigil.functions import fence, spread
 from vigil.functions.json import ddl_struct, parse_envelope
 from vigil.functions.text import strip
 from vigil.schemas import (CHECKOV_REPORT_JSON, GRYPE_REPORT_JSON, NUCLEI_LINE_JSON,
@@ -130,10 +130,14 @@ def _component(c: Column) -> Column:
     )
 
 
-def sbom_components_array(payload: Column, which: str = "any") -> Column:
+def sbom_doc(payload: Column) -> Column:
+    return document(payload, ddl_struct(SBOM_REPORT_JSON))
+
+
+def sbom_components_array(payload: Column, which: str = "any", doc: Column | None = None) -> Column:
     """Components of a CycloneDX (``components``) or SPDX (``packages``)
     document; ``components`` wins when both are present."""
-    doc = document(payload, ddl_struct(SBOM_REPORT_JSON))
+    doc = sbom_doc(payload) if doc is None else doc
     v = doc["v"]
     is_obj = doc["ok"] & strip(payload).startswith("{")
     has_cdx = v["components"].isNotNull()
@@ -144,8 +148,12 @@ def sbom_components_array(payload: Column, which: str = "any") -> Column:
 
 
 # ----------------------------------------------------------- vulnerabilities
-def grype_array(payload: Column) -> Column:
-    doc = document(payload, ddl_struct(GRYPE_REPORT_JSON))
+def grype_doc(payload: Column) -> Column:
+    return document(payload, ddl_struct(GRYPE_REPORT_JSON))
+
+
+def grype_array(payload: Column, doc: Column | None = None) -> Column:
+    doc = grype_doc(payload) if doc is None else doc
     is_obj = doc["ok"] & strip(payload).startswith("{")
 
     def one(m):
@@ -164,8 +172,12 @@ def grype_array(payload: Column) -> Column:
     return F.when(is_obj, F.transform(F.coalesce(doc["v"]["matches"], F.array()), one))
 
 
-def trivy_array(payload: Column) -> Column:
-    doc = document(payload, ddl_struct(TRIVY_REPORT_JSON))
+def trivy_doc(payload: Column) -> Column:
+    return document(payload, ddl_struct(TRIVY_REPORT_JSON))
+
+
+def trivy_array(payload: Column, doc: Column | None = None) -> Column:
+    doc = trivy_doc(payload) if doc is None else doc
     is_obj = doc["ok"] & strip(payload).startswith("{")
     vulns = F.flatten(F.transform(F.coalesce(doc["v"]["Results"], F.array()),
                                   lambda r: F.coalesce(r["Vulnerabilities"], F.array())))
@@ -207,12 +219,17 @@ def nuclei_array(payload: Column) -> Column:
     return F.transform(good, one)
 
 
-def checkov_array(payload: Column) -> Column:
-    """Failed checks of a checkov report whose root is an object or a list;
-    a lone object is read as a one-item list."""
+def checkov_doc(payload: Column) -> Column:
+    """A checkov report whose root is an object or a list; a lone object is
+    read as a one-item list."""
     text = strip(payload)
     as_list = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    doc = parse_envelope(as_list, CHECKOV_REPORT_JSON)
+    return parse_envelope(as_list, CHECKOV_REPORT_JSON)
+
+
+def checkov_array(payload: Column, doc: Column | None = None) -> Column:
+    """Failed checks of every object of a checkov report."""
+    doc = checkov_doc(payload) if doc is None else doc
     checks = F.flatten(F.transform(F.coalesce(doc["v"], F.array()),
                                    lambda b: F.coalesce(b["results"]["failed_checks"], F.array())))
 
@@ -236,8 +253,12 @@ def _zap_risk(code: Column) -> Column:
         t, ZAP_RISK, "info", "unknown")).otherwise(F.lit("unknown"))
 
 
-def zap_report_array(payload: Column, target: Column) -> Column:
-    doc = document(payload, "struct<site:string>")
+def zap_report_doc(payload: Column) -> Column:
+    return document(payload, "struct<site:string>")
+
+
+def zap_report_array(payload: Column, target: Column, doc: Column | None = None) -> Column:
+    doc = zap_report_doc(payload) if doc is None else doc
     is_obj = doc["ok"] & strip(payload).startswith("{")
     sites = F.from_json(doc["v"]["site"], ZAP_SITES_JSON)
     alerts = F.flatten(F.transform(F.coalesce(sites, F.array()),
@@ -259,8 +280,12 @@ def zap_report_array(payload: Column, target: Column) -> Column:
     return F.when(is_obj, F.transform(alerts, one))
 
 
-def zap_alerts_array(payload: Column) -> Column:
-    doc = document(payload, ZAP_ALERTS_JSON)
+def zap_alerts_doc(payload: Column) -> Column:
+    return document(payload, ZAP_ALERTS_JSON)
+
+
+def zap_alerts_array(payload: Column, doc: Column | None = None) -> Column:
+    doc = zap_alerts_doc(payload) if doc is None else doc
     is_list = doc["ok"] & strip(payload).startswith("[")
 
     def one(a):
@@ -339,8 +364,12 @@ def prowler_array(payload: Column) -> Column:
     return F.transform(good, one)
 
 
-def scoutsuite_array(payload: Column) -> Column:
-    doc = document(payload, ddl_struct(SCOUTSUITE_REPORT_JSON))
+def scoutsuite_doc(payload: Column) -> Column:
+    return document(payload, ddl_struct(SCOUTSUITE_REPORT_JSON))
+
+
+def scoutsuite_array(payload: Column, doc: Column | None = None) -> Column:
+    doc = scoutsuite_doc(payload) if doc is None else doc
     is_obj = doc["ok"] & strip(payload).startswith("{")
     v = doc["v"]
     provider = F.lower(F.coalesce(v["provider_code"], F.lit("aws")))
@@ -374,70 +403,91 @@ def scoutsuite_array(payload: Column) -> Column:
 
 # ------------------------------------------------------------ per-tool jobs
 def _explode(reports: DataFrame, arr: Column, fields: list[str], keep: list[str]) -> DataFrame:
-    out = spread(reports).select(*keep, F.posexplode(arr).alias("pos", "f"))
+    out = reports.select(*keep, F.posexplode(arr).alias("pos", "f"))
     return out.select(*keep, "pos", *[F.col("f")[f].alias(f) for f in fields])
 
 
-def _vulns(reports: DataFrame, tool: str, arr: Column, fmt: str | None = None) -> DataFrame:
+def _of_tool(reports: DataFrame, tool: str, fmt: str | None = None) -> DataFrame:
     r = reports.filter(F.col("tool") == tool)
     if fmt is not None:
         r = r.filter(F.col("format") == fmt)
-    return _explode(r, arr, VULN_FIELDS, ["scan_id"]).drop("pos")
+    kinds = [k for k, (t, f, _) in DOCUMENT_KINDS.items() if t == tool and f in (None, fmt)]
+    return parse_documents(r, kinds)
+
+
+def _tool_array(tool: str, fmt: str | None) -> Column:
+    payload, target = F.col("payload"), F.col("target")
+    return {
+        ("grype", None): lambda: grype_array(payload, _doc("grype")),
+        ("trivy", None): lambda: trivy_array(payload, _doc("trivy")),
+        ("nuclei", None): lambda: nuclei_array(payload),
+        ("checkov", None): lambda: checkov_array(payload, _doc("checkov")),
+        ("zap", "report"): lambda: zap_report_array(payload, target, _doc("zap_report")),
+        ("zap", "alerts"): lambda: zap_alerts_array(payload, _doc("zap_alerts")),
+        ("zap", "console"): lambda: zap_console_array(payload, target),
+    }[(tool, fmt)]()
+
+
+def _vulns(reports: DataFrame, tool: str, fmt: str | None = None) -> DataFrame:
+    r = _of_tool(reports, tool, fmt)
+    return _explode(r, _tool_array(tool, fmt), VULN_FIELDS, ["scan_id"]).drop("pos")
+
+
+def _components(reports: DataFrame, which: str) -> DataFrame:
+    r = _of_tool(reports, "syft")
+    arr = sbom_components_array(F.col("payload"), which, _doc("syft"))
+    return _explode(r, arr, COMPONENT_FIELDS, ["scan_id", "target"]).drop("pos")
 
 
 def cyclonedx_components(reports: DataFrame) -> DataFrame:
     """One row per top-level CycloneDX component."""
-    r = reports.filter(F.col("tool") == "syft")
-    return _explode(r, sbom_components_array(F.col("payload"), "cyclonedx"), COMPONENT_FIELDS,
-                    ["scan_id", "target"]).drop("pos")
+    return _components(reports, "cyclonedx")
 
 
 def spdx_components(reports: DataFrame) -> DataFrame:
     """One row per SPDX package (documents without ``components``)."""
-    r = reports.filter(F.col("tool") == "syft")
-    return _explode(r, sbom_components_array(F.col("payload"), "spdx"), COMPONENT_FIELDS,
-                    ["scan_id", "target"]).drop("pos")
+    return _components(reports, "spdx")
 
 
 def grype_findings(reports: DataFrame) -> DataFrame:
     """One finding per grype match."""
-    return _vulns(reports, "grype", grype_array(F.col("payload")))
+    return _vulns(reports, "grype")
 
 
 def trivy_findings(reports: DataFrame) -> DataFrame:
     """One finding per trivy result vulnerability."""
-    return _vulns(reports, "trivy", trivy_array(F.col("payload")))
+    return _vulns(reports, "trivy")
 
 
 def nuclei_findings(reports: DataFrame) -> DataFrame:
     """One finding per nuclei JSON line."""
-    return _vulns(reports, "nuclei", nuclei_array(F.col("payload"))).drop("data_source")
+    return _vulns(reports, "nuclei").drop("data_source")
 
 
 def checkov_findings(reports: DataFrame) -> DataFrame:
     """One finding per checkov failed check."""
-    return _vulns(reports, "checkov", checkov_array(F.col("payload"))).drop("data_source")
+    return _vulns(reports, "checkov").drop("data_source")
 
 
 def zap_report_findings(reports: DataFrame) -> DataFrame:
     """One finding per ZAP report site alert."""
-    return _vulns(reports, "zap", zap_report_array(F.col("payload"), F.col("target")),
-                  "report").drop("data_source")
+    return _vulns(reports, "zap", "report").drop("data_source")
 
 
 def zap_alert_findings(reports: DataFrame) -> DataFrame:
     """One finding per ZAP API alert."""
-    return _vulns(reports, "zap", zap_alerts_array(F.col("payload")), "alerts").drop("data_source")
+    return _vulns(reports, "zap", "alerts").drop("data_source")
 
 
 def zap_console_findings(reports: DataFrame) -> DataFrame:
     """One finding per ZAP console line with an alert prefix."""
-    return _vulns(reports, "zap", zap_console_array(F.col("payload"), F.col("target")),
-                  "console").drop("data_source")
+    return _vulns(reports, "zap", "console").drop("data_source")
 
 
-def _cloud(reports: DataFrame, tool: str, arr: Column) -> DataFrame:
-    r = reports.filter(F.col("tool") == tool)
+def _cloud(reports: DataFrame, tool: str) -> DataFrame:
+    r = _of_tool(reports, tool)
+    arr = (prowler_array(F.col("payload")) if tool == "prowler"
+           else scoutsuite_array(F.col("payload"), _doc("scoutsuite")))
     out = _explode(r, arr, CLOUD_FIELDS + ["valid"], ["scan_id"])
     return out.filter("valid").select("scan_id", "provider", F.lit(tool).alias("tool"),
                                       *CLOUD_FIELDS[1:])
@@ -445,38 +495,85 @@ def _cloud(reports: DataFrame, tool: str, arr: Column) -> DataFrame:
 
 def prowler_findings(reports: DataFrame) -> DataFrame:
     """One posture finding per prowler JSON line of a known provider."""
-    return _cloud(reports, "prowler", prowler_array(F.col("payload")))
+    return _cloud(reports, "prowler")
 
 
 def scoutsuite_findings(reports: DataFrame) -> DataFrame:
     """One posture finding per ScoutSuite service, flagged rule and item."""
-    return _cloud(reports, "scoutsuite", scoutsuite_array(F.col("payload")))
+    return _cloud(reports, "scoutsuite")
 
 
 # ---------------------------------------------------------- combined (one pass)
+# Whole-document report kinds: (tool, format or None for any) -> document parser.
+DOCUMENT_KINDS = {
+    "syft": ("syft", None, sbom_doc),
+    "grype": ("grype", None, grype_doc),
+    "trivy": ("trivy", None, trivy_doc),
+    "checkov": ("checkov", None, checkov_doc),
+    "zap_report": ("zap", "report", zap_report_doc),
+    "zap_alerts": ("zap", "alerts", zap_alerts_doc),
+    "scoutsuite": ("scoutsuite", None, scoutsuite_doc),
+}
+
+
+def _kind_is(tool: Column, fmt: Column, kind: str) -> Column:
+    t, f, _ = DOCUMENT_KINDS[kind]
+    cond = tool == t
+    return cond & (fmt == f) if f is not None else cond
+
+
+def parse_documents(reports: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """Parse every whole-document report once: one column ``_doc_<kind>`` per
+    document kind (all, or ``kinds``), set only on rows of that kind and
+    computed below a fence so later use of the parse (validity, findings)
+    never repeats it. Kinds left out read as null."""
+    tool, fmt, payload = F.col("tool"), F.col("format"), F.col("payload")
+    chosen = DOCUMENT_KINDS if kinds is None else {k: DOCUMENT_KINDS[k] for k in kinds}
+    docs = [F.when(_kind_is(tool, fmt, k), parser(payload)).alias(f"_doc_{k}")
+            for k, (_, _, parser) in chosen.items()]
+    fenced = fence(reports.select(*reports.columns, *docs)) if docs else reports
+    # Typed nulls for the other kinds: the never-true branch folds to a null literal.
+    missing = [F.when(F.lit(False), parser(payload)).alias(f"_doc_{k}")
+               for k, (_, _, parser) in DOCUMENT_KINDS.items() if k not in chosen]
+    return fenced.select("*", *missing)
+
+
+def _doc(kind: str) -> Column:
+    return F.col(f"_doc_{kind}")
+
+
 def vulnerability_array(tool: Column, fmt: Column, payload: Column, target: Column) -> Column:
-    """The findings of any vulnerability tool's report, chosen by tool."""
-    return (F.when(tool == "grype", grype_array(payload))
-            .when(tool == "trivy", trivy_array(payload))
+    """The findings of any vulnerability tool's report, chosen by tool; reads
+    the parsed documents of ``parse_documents``."""
+    return (F.when(tool == "grype", grype_array(payload, _doc("grype")))
+            .when(tool == "trivy", trivy_array(payload, _doc("trivy")))
             .when(tool == "nuclei", nuclei_array(payload))
-            .when(tool == "checkov", checkov_array(payload))
-            .when((tool == "zap") & (fmt == "report"), zap_report_array(payload, target))
-            .when((tool == "zap") & (fmt == "alerts"), zap_alerts_array(payload))
+            .when(tool == "checkov", checkov_array(payload, _doc("checkov")))
+            .when((tool == "zap") & (fmt == "report"),
+                  zap_report_array(payload, target, _doc("zap_report")))
+            .when((tool == "zap") & (fmt == "alerts"), zap_alerts_array(payload, _doc("zap_alerts")))
             .when((tool == "zap") & (fmt == "console"), zap_console_array(payload, target)))
 
 
+def components_array(payload: Column) -> Column:
+    """The components of an SBOM report; reads ``parse_documents`` output."""
+    return sbom_components_array(payload, "any", _doc("syft"))
+
+
 def cloud_array(tool: Column, payload: Column) -> Column:
-    """The posture findings of a prowler or ScoutSuite report."""
+    """The posture findings of a prowler or ScoutSuite report; reads
+    ``parse_documents`` output."""
     return (F.when(tool == "prowler", prowler_array(payload))
-            .when(tool == "scoutsuite", scoutsuite_array(payload)))
+            .when(tool == "scoutsuite", scoutsuite_array(payload, _doc("scoutsuite"))))
 
 
 def report_readable(tool: Column, fmt: Column, payload: Column) -> Column:
-    """False for a whole-document report that is null or not valid JSON.
+    """False for a whole-document report that is null or not valid JSON;
+    reads ``parse_documents`` output.
 
     Line-format output (nuclei, prowler, ZAP console) is always readable: empty
     output is a clean run.
     """
     line_format = tool.isin("nuclei", "prowler") | ((tool == "zap") & (fmt == "console"))
-    valid = F.coalesce(parse_envelope(strip(payload), "string")["ok"], F.lit(False))
-    return line_format | (payload.isNotNull() & valid)
+    parsed_ok = F.coalesce(*[_doc(k).getField("ok") for k in DOCUMENT_KINDS], F.lit(False))
+    return line_format | (payload.isNotNull() & parsed_ok)
