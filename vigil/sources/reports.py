@@ -2,9 +2,12 @@
 
 A manifest row describes one run (scan_id, tool, format, scan_type, target,
 started_at, completed_at, path). The report folder is read once, each file
-whole, and joined to the manifest on its normalised path, so the number of
-files never passes through the driver. A manifest row whose file is missing
-keeps a null payload and ``found`` false.
+whole, on the executors, and joined to the manifest on its normalised path;
+no report content passes through the driver. A manifest row whose file is missing
+keeps a null payload and ``found`` false. Spark's file sources produce no
+row for a zero-length file, so the folder's file names are also listed (on
+the driver, as Spark's own file index does) to tell an empty report (a clean
+line-format run) from a missing one.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.sources.logs import list_files
+
 
 def _bare_path(col):
     """A file path without scheme or authority, for joining."""
@@ -22,9 +27,14 @@ def read_scan_reports(spark: SparkSession, folder: str, manifest: DataFrame) ->
     """The ``scan_reports`` shape for every manifest row, payload read whole
     from its file under ``folder``; adds ``found``."""
     files = (spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-             .select(F.col("value").alias("payload"),
+             .select(F.col("value").alias("_content"),
                      _bare_path(F.col("_metadata.file_path")).alias("_path")))
+    _, names = list_files(spark, folder)
+    present = spark.createDataFrame([(n,) for n in names], "path string").select(
+        _bare_path(F.col("path")).alias("_path"), F.lit(True).alias("found"))
     runs = manifest.withColumn("_path", _bare_path(F.col("path")))
-    joined = runs.join(files, "_path", "left")
+    joined = runs.join(present, "_path", "left").join(files, "_path", "left")
+    found = F.coalesce(F.col("found"), F.lit(False))
+    payload = F.when(found, F.coalesce(F.col("_content"), F.lit("")))
     return joined.select("scan_id", "tool", "format", "scan_type", "target", "started_at",
-                         "completed_at", "payload", F.col("payload").isNotNull().alias("found"))
+                         "completed_at", payload.alias("payload"), found.alias("found"))
