@@ -147,3 +147,18 @@ def test_investigations_return_all_sections(spark, sf001):
     assert sections == {"profile", "severity", "top_actions", "recent_events"}
     profile = stats.ip_profile(logs, "203.0.113.66").first()
     assert profile["total_events"] > 0
+
+
+def test_all_ip_variants_equal_per_ip_runs(spark, sf001):
+    logs = read_table(spark, sf001, "logs")
+    ip = "203.0.113.66"
+    every = {r["source_ip"]: r for r in stats.ip_profile(logs, None).collect()}
+    one = stats.ip_profile(logs, ip).first()
+    assert every[ip]["total_events"] == one["total_events"]
+    assert every[ip]["first_seen"] == one["first_seen"]
+    sev_all = {r["severity"]: r["count"]
+               for r in stats.ip_severity(logs, None).filter(F.col("source_ip") == ip).collect()}
+    assert sev_all == {r["severity"]: r["count"] for r in stats.ip_severity(logs, ip).collect()}
+    top_all = stats.ip_top_actions(logs, None, 10).filter(F.col("source_ip") == ip)
+    assert sorted((r["action"], r["count"]) for r in top_all.collect()) == sorted(
+        (r["action"], r["count"]) for r in stats.ip_top_actions(logs, ip, 10).collect())

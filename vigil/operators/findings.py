@@ -555,6 +555,13 @@ def vulnerability_array(tool: Column, fmt: Column, payload: Column, target: Colu
             .when((tool == "zap") & (fmt == "console"), zap_console_array(payload, target)))
 
 
+def line_format_array(tool: Column, fmt: Column, payload: Column, target: Column) -> Column:
+    """The findings of line-format output (nuclei JSON lines, ZAP console
+    text), from a whole output or from a single line of it."""
+    return (F.when(tool == "nuclei", nuclei_array(payload))
+            .when((tool == "zap") & (fmt == "console"), zap_console_array(payload, target)))
+
+
 def components_array(payload: Column) -> Column:
     """The components of an SBOM report; reads ``parse_documents`` output."""
     return sbom_components_array(payload, "any", _doc("syft"))

@@ -60,11 +60,14 @@ LOGS_BY_SOURCE_TYPE_SQL = "SELECT source_type, count(*) AS count FROM logs GROUP
 LOGS_BY_SEVERITY_SQL = "SELECT severity, count(*) AS count FROM logs GROUP BY severity"
 
 
-def ip_profile(logs: DataFrame, ip: str) -> DataFrame:
-    """first_seen, last_seen and total_events of one exact source IP."""
-    return (logs.filter(F.col("source_ip") == ip)
-            .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
-                 F.count(F.lit(1)).alias("total_events")))
+def ip_profile(logs: DataFrame, ip: str | None) -> DataFrame:
+    """first_seen, last_seen and total_events of one exact source IP; with
+    ``ip`` None, one row per source IP in a single aggregation."""
+    aggs = [F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+            F.count(F.lit(1)).alias("total_events")]
+    if ip is None:
+        return logs.groupBy("source_ip").agg(*aggs)
+    return logs.filter(F.col("source_ip") == ip).agg(*aggs)
 
 
 IP_PROFILE_SQL = """
@@ -73,8 +76,13 @@ FROM logs WHERE source_ip = '203.0.113.66'
 """
 
 
-def ip_severity(logs: DataFrame, ip: str) -> DataFrame:
-    """Events of one source IP per severity, largest first."""
+def ip_severity(logs: DataFrame, ip: str | None) -> DataFrame:
+    """Events of one source IP per severity, largest first; with ``ip`` None,
+    per (source IP, severity) for every IP."""
+    if ip is None:
+        return (logs.groupBy("source_ip", "severity").agg(F.count(F.lit(1)).alias("count"))
+                .orderBy(F.asc_nulls_last("source_ip"), F.desc("count"),
+                         F.asc_nulls_last("severity")))
     return _count_by(logs.filter(F.col("source_ip") == ip), "severity")
 
 
@@ -99,8 +107,18 @@ def top_actions(logs: DataFrame, k: int | None = 10) -> DataFrame:
     return _top(logs, "action", k)
 
 
-def ip_top_actions(logs: DataFrame, ip: str, k: int | None = 10) -> DataFrame:
-    """The most frequent non-empty actions of one source IP."""
+def ip_top_actions(logs: DataFrame, ip: str | None, k: int | None = 10) -> DataFrame:
+    """The most frequent non-empty actions of one source IP; with ``ip`` None,
+    the ``k`` most frequent of every IP, ranked per IP after a reduction to
+    (IP, action) counts, so a busy IP never ships its events to one task."""
+    if ip is None:
+        counts = (logs.filter(_nonempty("action")).groupBy("source_ip", "action")
+                  .agg(F.count(F.lit(1)).alias("count")))
+        if k is None:
+            return counts
+        rank = F.row_number().over(Window.partitionBy("source_ip")
+                                   .orderBy(F.desc("count"), F.asc("action")))
+        return counts.withColumn("_r", rank).filter(F.col("_r") <= k).drop("_r")
     return _top(logs.filter(F.col("source_ip") == ip), "action", k)
 
 

@@ -38,3 +38,20 @@ def read_scan_reports(spark: SparkSession, folder: str, manifest: DataFrame) ->
     payload = F.when(found, F.coalesce(F.col("_content"), F.lit("")))
     return joined.select("scan_id", "tool", "format", "scan_type", "target", "started_at",
                          "completed_at", payload.alias("payload"), found.alias("found"))
+
+
+def read_scan_report_lines(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Line-format reports (JSON lines or console text) read line by line.
+
+    Spark's text source splits large files across tasks, so one big output
+    file is never one row. One row per line with the run's manifest columns
+    and the line as ``payload``; runs without lines (empty or missing files)
+    give no rows.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("value").alias("payload"),
+                     _bare_path(F.col("_metadata.file_path")).alias("_path")))
+    runs = manifest.withColumn("_path", _bare_path(F.col("path")))
+    return lines.join(runs, "_path", "inner").select(
+        "scan_id", "tool", "format", "scan_type", "target", "started_at", "completed_at",
+        "payload")
