@@ -51,7 +51,8 @@ ANY_LAYOUT = (
 def parse_event_time(col: Column, as_of) -> Column:
     """Parse an event-time text in one of the four layouts, else ``as_of``."""
     g = search_groups(col, ANY_LAYOUT, 9, anchored=True)
-    year, month, day, sep, hour, minute, second, frac, zone = [g[i] for i in range(9)]
+    # get() is null past the end: the groups may be computed before the match test.
+    year, month, day, sep, hour, minute, second, frac, zone = [F.get(g, i) for i in range(9)]
     zone = F.upper(zone)
     is_t = F.upper(sep) == "T"
     accepted = ((is_t & (frac == "") & (zone == "Z"))
