@@ -30,11 +30,6 @@ def parse_envelope(text: Column, value_schema: str) -> Column:
                     F.coalesce(parsed[_SENTINEL], F.lit(False)).alias("ok"))
 
 
-def is_json_object_text(text: Column, ok: Column) -> Column:
-    """Whole-text JSON that is an object (text already stripped)."""
-    return ok & text.startswith("{")
-
-
 def has_key(text: Column, parsed_field: Column, key: str) -> Column:
     """The object text has top-level ``key``, even when its value is null.
 

@@ -19,11 +19,6 @@ def strip(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-def blank_to_empty(col: Column) -> Column:
-    """Null becomes the empty string, as absent text fields are stored."""
-    return F.coalesce(col, F.lit(""))
-
-
 def like_pattern(text: str) -> str:
     """The ILIKE pattern ``%text%`` for a user search string.
 

@@ -407,11 +407,6 @@ def audit_trail_job(spark: SparkSession, root: str, start: str = "2024-01-31 00:
 
 
 # ---------------------------------------------------------------- policy jobs
-def upsert_policies_job(spark: SparkSession, root: str) -> DataFrame:
-    """The current policy of every (tool, name)."""
-    return policies.upsert_policies(_t(spark, root, "policies"))
-
-
 def apply_policies_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored findings that pass each current policy of their tool."""
     return policies.apply_policies(_t(spark, root, "policies"),
@@ -445,7 +440,7 @@ def ingest_scans_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_cloud_reports_job(spark: SparkSession, root: str) -> DataFrame:
     """One posture finding table across providers and tools."""
-    return scans.ingest_cloud_reports(_reports(spark, root)).findings.drop("pos")
+    return scans.multi_cloud_findings(_reports(spark, root))
 
 
 def cloud_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -465,7 +460,7 @@ def ingest_syslog_messages_job(spark: SparkSession, root: str,
                                 "source_ip", "tags")
 
 
-def upsert_policies_store_job(spark: SparkSession, root: str) -> DataFrame:
+def upsert_policies_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge the policy saves and write the current policy table."""
     out = scratch_path(spark, "policies")
     store.write_policies(policies.upsert_policies(_t(spark, root, "policies")), out)

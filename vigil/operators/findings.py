@@ -30,11 +30,8 @@ COMPONENT_FIELDS = ["name", "version", "type", "purl", "licenses", "supplier"]
 CLOUD_FIELDS = ["provider", "service", "region", "resource_id", "resource_arn", "check_id",
                 "check_title", "severity", "status", "description", "remediation", "compliance"]
 
-# Tools whose output is one JSON document (the rest emit lines of text).
-DOCUMENT_TOOLS = ["syft", "grype", "trivy", "checkov"]
-LINE_TOOLS = ["nuclei"]
+# Tools that report cloud posture rather than vulnerabilities.
 CLOUD_TOOLS = ["prowler", "scoutsuite"]
-VULN_TOOLS = ["grype", "trivy", "nuclei", "checkov", "zap"]
 
 # Cloud providers a prowler line may name.
 PROVIDERS = ["aws", "azure", "gcp"]

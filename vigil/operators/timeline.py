@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions.time import as_timestamp
 
-TIMELINE_COLUMNS = ["kind", "id", "ts", "severity", "detail", "actor", "action",
-                    "source_ip", "target", "type"]
-
-
 def _capped(df: DataFrame, ts: str, cutoff, cap: int | None) -> DataFrame:
     out = df.filter(F.col(ts) >= cutoff).orderBy(F.desc_nulls_last(ts), F.asc("id"))
     return out.limit(cap) if cap is not None else out

@@ -124,12 +124,6 @@ TABLES = {
     "policies": POLICIES,
 }
 
-# ------------------------------------------------------- normalised event shape
-EVENT_COLUMNS = [
-    "timestamp", "source", "source_type", "severity", "event_type", "actor",
-    "action", "target_resource", "source_ip", "region", "account_id", "raw", "tags",
-]
-
 # ---------------------------------------------------------------- JSON: logs
 # One union schema covers every log shape, so each payload is parsed once.
 LOG_RECORD_JSON = (
