@@ -162,3 +162,19 @@ def test_all_ip_variants_equal_per_ip_runs(spark, sf001):
     top_all = stats.ip_top_actions(logs, None, 10).filter(F.col("source_ip") == ip)
     assert sorted((r["action"], r["count"]) for r in top_all.collect()) == sorted(
         (r["action"], r["count"]) for r in stats.ip_top_actions(logs, ip, 10).collect())
+
+
+@pytest.mark.parametrize("job", [jobs.failing_login_ips_job, jobs.normalize_syslog_job,
+                                 jobs.top_cves_job, jobs.export_vulnerability_report_job])
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
+    def run():
+        rows = job(spark, sf0001).collect()
+        return sorted((tuple(r[c] if not hasattr(r[c], "timestamp") else r[c].timestamp()
+                             for c in r.__fields__) for r in rows), key=repr)
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc

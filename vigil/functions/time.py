@@ -30,14 +30,30 @@ MONTHS = ["jan", "feb", "mar", "apr", "may", "jun",
 
 
 def as_timestamp(value) -> Column:
-    """A literal or Column as a UTC ``timestamp`` column."""
+    """A literal or Column as a ``timestamp`` column.
+
+    Literal times without a zone (``"2024-04-01 00:00:00"``, a date, a naive
+    datetime) are UTC, whatever the session's time zone.
+    """
     if isinstance(value, Column):
         return value.cast("timestamp")
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return F.lit(value).cast("timestamp")
-    return F.lit(str(value)).cast("timestamp")
+    if not isinstance(value, dt.datetime):
+        text = str(value).strip().replace("Z", "+00:00")
+        value = dt.datetime.fromisoformat(text)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
+def in_utc(col: Column) -> Column:
+    """A timestamp shifted so that session-zone field functions (year,
+    date, formatting) read its UTC wall clock."""
+    return F.to_utc_timestamp(col, F.current_timezone())
+
+
+def utc_date(col: Column) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.to_date(in_utc(col))
 
 
 # All four layouts in one pattern: date, separator, clock, then an optional
@@ -81,6 +97,6 @@ def syslog_time(month: Column, day: Column, clock: Column, as_of) -> Column:
     hh = F.split(clock, ":").getItem(0).cast("int")
     mm = F.split(clock, ":").getItem(1).cast("int")
     ss = F.split(clock, ":").getItem(2).cast("decimal(8,6)")
-    made = F.try_make_timestamp(F.year(base), month_no.cast("int"), day.cast("int"),
+    made = F.try_make_timestamp(F.year(in_utc(base)), month_no.cast("int"), day.cast("int"),
                                 hh, mm, ss, F.lit("UTC"))
     return F.coalesce(F.when((month_no > 0) & (ss < 60), made), base)

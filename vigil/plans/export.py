@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.time import in_utc
 from vigil.operators import reports
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
@@ -33,7 +34,7 @@ def as_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             continue
         c = F.col(f.name)
         if isinstance(f.dataType, T.TimestampType):
-            c = F.date_format(c, ISO_SECONDS)
+            c = F.date_format(in_utc(c), ISO_SECONDS)
         elif isinstance(f.dataType, T.ArrayType):
             c = F.array_join(c, ", ")
         else:
