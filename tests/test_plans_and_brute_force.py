@@ -178,3 +178,27 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_run_sql_caps_rows_unless_statement_limits(spark, sf001):
+    from vigil.operators import search
+    tables = {n: read_table(spark, sf001, n) for n in search.STORED_TABLES}
+    capped = search.run_sql(spark, tables, "SELECT id FROM logs", limit=100)
+    assert capped.count() == 100
+    own = search.run_sql(spark, tables, "SELECT id FROM logs ORDER BY id LIMIT 250;", limit=100)
+    assert own.count() == 250
+    word = search.run_sql(spark, tables, "SELECT 'limit' AS w, id FROM logs", limit=100)
+    assert word.count() == 100
+
+
+def test_log_stats_equals_separate_queries(spark, sf001):
+    logs = read_table(spark, sf001, "logs")
+    got = {}
+    for r in stats.log_stats(logs, 10).collect():
+        got.setdefault(r["section"], {})[r["key"]] = r["count"]
+    assert got["overview"] == {None: logs.count()}
+    assert got["source"] == {r["source"]: r["count"] for r in stats.logs_by_source(logs).collect()}
+    assert got["severity"] == {r["severity"]: r["count"]
+                               for r in stats.logs_by_severity(logs).collect()}
+    assert got["actor"] == {r["actor"]: r["count"] for r in stats.top_actors(logs, 10).collect()}
+    assert got["action"] == {r["action"]: r["count"] for r in stats.top_actions(logs, 10).collect()}

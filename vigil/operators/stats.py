@@ -291,6 +291,8 @@ def _top_per_section(rows: DataFrame, k: int, buckets: int = 256) -> DataFrame:
     """
     order = [F.desc("count"), F.asc_nulls_last("key")]
     bucket = F.pmod(F.hash("key"), F.lit(buckets))
+    whole = F.col("section").isin("overview", "source", "severity")
+    rows = rows.filter(whole | F.col("key").isNotNull())
     local = rows.withColumn("_b", bucket).withColumn(
         "_lrk", F.row_number().over(Window.partitionBy("section", "_b").orderBy(*order)))
     small = local.filter((F.col("_lrk") <= k) | F.col("section").isin("overview", "source", "severity"))
