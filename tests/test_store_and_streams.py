@@ -115,3 +115,34 @@ def test_stream_counts_and_windows_equal_batch(spark, sf0001):
     got_w = spark.read.parquet(f"{base}/auth").select("window_start", "source_ip", "actor",
                                                       "failed_auths")
     assert got_w.exceptAll(batch).count() == 0 and batch.exceptAll(got_w).count() == 0
+
+
+def test_append_mode_drops_events_behind_the_watermark(spark):
+    """Made-up failed logins in three files, one micro-batch each. Spark
+    drops input behind the watermark that was in force for the previous
+    batch, so the late day-2 event of the third file is dropped in append
+    mode; complete mode keeps every event. Append mode emits only windows the
+    watermark has closed (not the day-30 one)."""
+    import time
+
+    src = fresh()
+
+    def event(i, day):
+        return (i, dt.datetime(2024, 1, day, 12), "syslog", "syslog", "medium", "authentication",
+                "eve", "sshd", "", "192.0.2.1", "", "", None, ["failed_auth"],
+                dt.datetime(2024, 1, 31))
+    for name, days in (("a", [1, 10]), ("b", [20]), ("c", [2, 30])):
+        rows = [event(day, day) for day in days]
+        spark.createDataFrame(rows, LOGS).coalesce(1).write.parquet(f"{src}/{name}")
+        time.sleep(1.2)
+    results = {}
+    for mode in ("append", "complete"):
+        out = fresh()
+        stream = (spark.readStream.schema(LOGS).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        streaming.stream_failed_auth(stream, f"{out}/o", f"{out}/c", mode=mode,
+                                     available_now=True).awaitTermination()
+        results[mode] = {r["window_start"].day: r["failed_auths"]
+                         for r in spark.read.parquet(f"{out}/o").collect()}
+    assert results["append"] == {1: 1, 10: 1, 20: 1}
+    assert results["complete"] == {1: 1, 2: 1, 10: 1, 20: 1, 30: 1}
