@@ -104,7 +104,7 @@ def test_stream_counts_and_windows_equal_batch(spark, sf0001):
     want = {(r["source"], r["severity"]): r["count"]
             for r in logs.groupBy("source", "severity").count().collect()}
     got = {(r["source"], r["severity"]): r["count"]
-           for r in spark.read.parquet(f"{base}/counts").collect()}
+           for r in streaming.read_latest_snapshot(spark, f"{base}/counts").collect()}
     assert got == want
     streaming.stream_failed_auth(logs_stream, f"{base}/auth", f"{base}/c2",
                                  available_now=True).awaitTermination()
@@ -112,8 +112,8 @@ def test_stream_counts_and_windows_equal_batch(spark, sf0001):
                        & F.col("severity").isin(stats.FAILED_AUTH_SEVERITIES))
     batch = hits.groupBy(F.date_trunc("day", "timestamp").alias("window_start"), "source_ip",
                          "actor").agg(F.count(F.lit(1)).alias("failed_auths"))
-    got_w = spark.read.parquet(f"{base}/auth").select("window_start", "source_ip", "actor",
-                                                      "failed_auths")
+    got_w = streaming.read_latest_snapshot(spark, f"{base}/auth").select(
+        "window_start", "source_ip", "actor", "failed_auths")
     assert got_w.exceptAll(batch).count() == 0 and batch.exceptAll(got_w).count() == 0
 
 
@@ -142,7 +142,8 @@ def test_append_mode_drops_events_behind_the_watermark(spark):
                   .option("recursiveFileLookup", "true").parquet(src))
         streaming.stream_failed_auth(stream, f"{out}/o", f"{out}/c", mode=mode,
                                      available_now=True).awaitTermination()
-        results[mode] = {r["window_start"].day: r["failed_auths"]
-                         for r in spark.read.parquet(f"{out}/o").collect()}
+        read = (streaming.read_latest_snapshot(spark, f"{out}/o") if mode == "complete"
+                else spark.read.parquet(f"{out}/o"))
+        results[mode] = {r["window_start"].day: r["failed_auths"] for r in read.collect()}
     assert results["append"] == {1: 1, 10: 1, 20: 1}
     assert results["complete"] == {1: 1, 2: 1, 10: 1, 20: 1, 30: 1}

@@ -529,7 +529,7 @@ def stream_log_counts_job(spark: SparkSession, root: str) -> DataFrame:
     logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
     streaming.stream_log_counts(logs, f"{base}/snapshot", f"{base}/checkpoint",
                                 available_now=True).awaitTermination()
-    return spark.read.parquet(f"{base}/snapshot")
+    return streaming.read_latest_snapshot(spark, f"{base}/snapshot")
 
 
 def stream_failed_auth_job(spark: SparkSession, root: str, window: str = "24 hours",
@@ -539,7 +539,7 @@ def stream_failed_auth_job(spark: SparkSession, root: str, window: str = "24 hou
     logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
     streaming.stream_failed_auth(logs, f"{base}/snapshot", f"{base}/checkpoint", window,
                                  None, delay, "complete", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{base}/snapshot")
+    return streaming.read_latest_snapshot(spark, f"{base}/snapshot")
 
 
 def stream_failed_auth_late_job(spark: SparkSession, root: str, window: str = "24 hours",
