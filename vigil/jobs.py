@@ -462,7 +462,7 @@ def ingest_syslog_messages_job(spark: SparkSession, root: str,
 
 def upsert_policies_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge the policy saves and write the current policy table."""
-    out = scratch_path(spark, "policies")
+    out = scratch_path(spark, "policies") + "/current"
     store.write_policies(policies.upsert_policies(_t(spark, root, "policies")), out)
     return spark.read.parquet(out)
 
