@@ -10,11 +10,10 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from vigil.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from vigil.session import build_session
     session = build_session(master="local[4]", shuffle_partitions=8)
     yield session
 
