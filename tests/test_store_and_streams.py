@@ -147,3 +147,16 @@ def test_append_mode_drops_events_behind_the_watermark(spark):
         results[mode] = {r["window_start"].day: r["failed_auths"] for r in read.collect()}
     assert results["append"] == {1: 1, 10: 1, 20: 1}
     assert results["complete"] == {1: 1, 2: 1, 10: 1, 20: 1, 30: 1}
+
+
+def test_time_bounded_store_reads_prune_partitions(spark, sf0001):
+    root = fresh()
+    logs = read_table(spark, sf0001, "logs")
+    store.seed_table(logs, root, "logs")
+    start, end = "2024-02-01 00:00:00", "2024-02-03 12:00:00"
+    got = store.read_store(spark, root, "logs", start=start, end=end)
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in text and "event_date" in text[text.find("PartitionFilters"):]
+    want = logs.filter(F.col("timestamp").between(F.lit(start).cast("timestamp"),
+                                                  F.lit(end).cast("timestamp")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
