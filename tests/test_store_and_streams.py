@@ -160,3 +160,21 @@ def test_time_bounded_store_reads_prune_partitions(spark, sf0001):
     want = logs.filter(F.col("timestamp").between(F.lit(start).cast("timestamp"),
                                                   F.lit(end).cast("timestamp")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_full_report_export_writes_every_section(spark, sf0001):
+    from vigil.operators import reports
+    tables = {n: read_table(spark, sf0001, n) for n in
+              ("vulnerabilities", "scan_results", "sbom_components", "cloud_findings")}
+    written = {r["section"]: r["rows"] for r in
+               export.export_report(spark, "full", tables, fresh() + "/out").collect()}
+    v, s = tables["vulnerabilities"], tables["scan_results"]
+    assert written == {
+        "vulnerabilities": reports.report_vulnerabilities(v, s).count(),
+        "sbom": reports.report_sbom(tables["sbom_components"]).count(),
+        "cloud": reports.report_cloud(tables["cloud_findings"]).count(),
+        "severity": reports.executive_severity(v, s).count(),
+        "scan_activity": reports.scan_activity(s).count(),
+        "risk_score": 1,
+        "top_cves": reports.top_cves(v, s).count(),
+    }
