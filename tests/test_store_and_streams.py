@@ -178,3 +178,23 @@ def test_full_report_export_writes_every_section(spark, sf0001):
         "risk_score": 1,
         "top_cves": reports.top_cves(v, s).count(),
     }
+
+
+def test_sliding_windows_equal_batch_windows(spark, sf0001):
+    base = fresh()
+    logs_stream = streaming.read_table_stream(spark, sf0001, "logs.parquet", LOGS)
+    streaming.stream_failed_auth(logs_stream, f"{base}/o", f"{base}/c", window="24 hours",
+                                 slide="6 hours", delay="1 hour", mode="complete",
+                                 available_now=True).awaitTermination()
+    got = streaming.read_latest_snapshot(spark, f"{base}/o").select(
+        "window_start", "window_end", "source_ip", "actor", "failed_auths", "first_attempt")
+    logs = read_table(spark, sf0001, "logs")
+    hits = logs.filter((F.col("event_type") == "authentication")
+                       & F.col("severity").isin(stats.FAILED_AUTH_SEVERITIES))
+    want = hits.groupBy(F.window("timestamp", "24 hours", "6 hours").alias("w"), "source_ip",
+                        "actor").agg(F.count(F.lit(1)).alias("failed_auths"),
+                                     F.min("timestamp").alias("first_attempt")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "source_ip", "actor", "failed_auths", "first_attempt")
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
