@@ -83,20 +83,28 @@ def executive_sections(vulns: DataFrame, scans: DataFrame, date_from=None,
 
 
 def export_report(spark: SparkSession, kind: str, tables: dict[str, DataFrame], out: str,
-                  date_from=None, date_to=None) -> DataFrame:
+                  date_from=None, date_to=None, target: str = "",
+                  severity: list[str] | None = None, scan_type: str = "",
+                  scan_ids: list[int] | None = None) -> DataFrame:
     """Write the sections of a report type under ``out``: vulnerability,
-    sbom, cloud, executive or full (all). Returns one row per written section:
-    section, path and rows."""
+    sbom, cloud, executive or full (all). Each section takes the filters it
+    knows (dates everywhere; target, severity, scan type and scan ids for
+    findings; target and scan ids for components; severity for posture);
+    executive sections take only the dates. Returns one row per written
+    section: section, path and rows."""
     v, s = tables.get("vulnerabilities"), tables.get("scan_results")
     c, k = tables.get("sbom_components"), tables.get("cloud_findings")
     sections: dict[str, DataFrame] = {}
     if kind in ("vulnerability", "full"):
-        sections["vulnerabilities"] = vulnerability_section(v, s, date_from=date_from,
-                                                            date_to=date_to)
+        sections["vulnerabilities"] = vulnerability_section(
+            v, s, date_from=date_from, date_to=date_to, target=target, severity=severity,
+            scan_type=scan_type, scan_ids=scan_ids)
     if kind in ("sbom", "full"):
-        sections["sbom"] = sbom_section(c, date_from=date_from, date_to=date_to)
+        sections["sbom"] = sbom_section(c, date_from=date_from, date_to=date_to, target=target,
+                                        scan_ids=scan_ids)
     if kind in ("cloud", "full"):
-        sections["cloud"] = cloud_section(k, date_from=date_from, date_to=date_to)
+        sections["cloud"] = cloud_section(k, date_from=date_from, date_to=date_to,
+                                          severity=severity)
     if kind in ("executive", "full"):
         sections.update(executive_sections(v, s, date_from, date_to))
     written = []
