@@ -198,3 +198,22 @@ def test_sliding_windows_equal_batch_windows(spark, sf0001):
         "source_ip", "actor", "failed_auths", "first_attempt")
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_batch_and_stream_events_read_as_one(spark, sf0001):
+    base = fresh()
+    store.seed_table(read_table(spark, sf0001, "logs"), base, "logs")
+    raw = streaming.read_table_stream(spark, sf0001, "raw_logs.parquet", RAW_LOGS)
+    q1, q2 = streaming.stream_ingest(raw, f"{base}/stream", f"{base}/rejects", f"{base}/ckpt",
+                                     available_now=True)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    every = store.read_all_events(spark, base, [f"{base}/stream"])
+    counts = {r["written_by"]: r["count"] for r in every.groupBy("written_by").count().collect()}
+    assert counts == {"batch": read_table(spark, sf0001, "logs").count(),
+                      "stream": spark.read.parquet(f"{base}/stream").count()}
+    window = store.read_all_events(spark, base, [f"{base}/stream"],
+                                   start="2024-02-01 00:00:00", end="2024-02-02 00:00:00")
+    assert window.filter(~F.col("timestamp").between(
+        F.lit("2024-02-01 00:00:00").cast("timestamp"),
+        F.lit("2024-02-02 00:00:00").cast("timestamp"))).count() == 0
