@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.session import scratch_path
+
 #: A word: a run of anything but ASCII white space (Java pattern).
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,3 +29,11 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` and the whole text (null: empty), without the other columns,
     so that extra columns of the input can never clash with derived ones."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
+def scratch(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder and
+    read back: computed once, and safe when executors are lost."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
