@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +36,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system or object store. Only when
-    the setting is absent (a local session, as in tests) is a fresh local
-    folder created and recorded in the session.
+    On a cluster this must be a shared file system or object store, so a
+    missing setting is an error there. A local session without it gets a new
+    local folder, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="vigil-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -49,13 +51,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, name)
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        path = tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    else:
-        import uuid
-        path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    return path
+    """The path of a new sub-folder of the checkpoint root for one job run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
