@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from vigil.llm.common import read_table, texts
 
 #: Entries that a worker's memories of pieces and of whole chunks hold at most.
-REMEMBERED_PIECES, REMEMBERED_CHUNKS = 800_000, 300_000
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 1_000_000, 500_000
 #: Longer pieces are not remembered.
 LONGEST_REMEMBERED = 40
 #: Documents handled at a time within a batch.
@@ -73,41 +73,6 @@ def byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
-class RankTree:
-    """Segment tree over the ranks of adjacent pairs; ``none`` marks no pair."""
-
-    def __init__(self, ranks: list[int], none: int):
-        self.size = 1 << max(len(ranks) - 1, 0).bit_length()
-        tree = [none] * self.size + ranks + [none] * (self.size - len(ranks))
-        for i in range(self.size - 1, 0, -1):
-            left, right = tree[2 * i], tree[2 * i + 1]
-            tree[i] = left if left <= right else right
-        self.tree = tree
-
-    def lowest(self) -> int:
-        return self.tree[1]
-
-    def leftmost(self) -> int:
-        """The first position that holds the lowest rank."""
-        tree, i, rank = self.tree, 1, self.tree[1]
-        while i < self.size:
-            i *= 2
-            if tree[i] != rank:
-                i += 1
-        return i - self.size
-
-    def put(self, position: int, rank: int) -> None:
-        tree, i = self.tree, position + self.size
-        tree[i] = rank
-        while i > 1:
-            other = tree[i ^ 1]
-            low = rank if rank <= other else other
-            i >>= 1
-            if tree[i] == low:
-                return
-            tree[i] = rank = low
-
-
 class WordBpe:
     """Encoder and decoder of one vocabulary file, given as its JSON text."""
 
@@ -117,9 +82,8 @@ class WordBpe:
         vocab = model["vocab"]
         self.end = model["end_of_word_suffix"] or ""
         self.vocab = vocab
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
-                       for rank, (a, b) in enumerate(model["merges"])}
-        self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [vocab[a + b] for a, b in model["merges"]]
         self.letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in known["added_tokens"]}
         self.special_pattern = regex.compile(
@@ -135,27 +99,50 @@ class WordBpe:
         self.of_chunk = Memory(self.encode_chunk, REMEMBERED_CHUNKS)
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Merge the leftmost pair of lowest rank until no pair can merge."""
-        n, none, ranks, merges = len(symbols), len(self.merges), self.ranks, self.merges
+        """Merge the leftmost pair of lowest rank until no pair can merge.
+
+        ``tree`` is a segment tree over the ranks of adjacent pairs: leaf i,
+        at ``size + i``, is the pair that starts at symbol i, and every node
+        above is the lower of its two children.
+        """
+        n, ranks, none = len(symbols), self.ranks, len(self.merged)
         if n < 2:
             return symbols
-        tree = RankTree([ranks.get(pair, none) for pair in zip(symbols, symbols[1:])], none)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        while tree.lowest() != none:
-            i = tree.leftmost()
+        size = 1 << (n - 2).bit_length()
+        tree = [none] * size
+        tree += [ranks.get(pair, none) for pair in zip(symbols, symbols[1:])]
+        tree += [none] * (size - n + 1)
+        for i in range(size - 1, 0, -1):
+            left, right = tree[2 * i], tree[2 * i + 1]
+            tree[i] = left if left <= right else right
+        after, before = [*range(1, n + 1)], [*range(-1, n)]
+        while (rank := tree[1]) != none:
+            i = 1
+            while i < size:
+                i *= 2
+                if tree[i] != rank:
+                    i += 1
+            i -= size
             gone = after[i]
-            symbols[i] = merges[symbols[i], symbols[gone]][1]
+            symbol = symbols[i] = self.merged[rank]
             symbols[gone] = -1
             follower = after[i] = after[gone]
+            before[follower] = i
+            updates = [(i, ranks.get((symbol, symbols[follower]), none) if follower < n else none)]
             if gone < n - 1:
-                tree.put(gone, none)
-            if follower < n:
-                before[follower] = i
-                tree.put(i, ranks.get((symbols[i], symbols[follower]), none))
-            else:
-                tree.put(i, none)
+                updates.append((gone, none))
             if (leader := before[i]) >= 0:
-                tree.put(leader, ranks.get((symbols[leader], symbols[i]), none))
+                updates.append((leader, ranks.get((symbols[leader], symbol), none)))
+            for leaf, low in updates:
+                leaf += size
+                tree[leaf] = low
+                while leaf > 1:
+                    if (other := tree[leaf ^ 1]) < low:
+                        low = other
+                    leaf >>= 1
+                    if tree[leaf] == low:
+                        break
+                    tree[leaf] = low
         return [s for s in symbols if s >= 0]
 
     def encode_letters(self, letters: Iterable[str]) -> bytes:
@@ -200,15 +187,22 @@ class WordBpe:
         return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), names), " ")
 
 
-_LOADED: dict[str, WordBpe] = {}
+class LibraryBpe(WordBpe):
+    """The same encoder, with the merging left to the tokenizers library."""
+
+    def encode_letters(self, letters: Iterable[str]) -> bytes:
+        return np.array([t.id for t in self.library.model.tokenize("".join(letters))], "<i4").tobytes()
+
+
+_LOADED: dict[tuple[type[WordBpe], str], WordBpe] = {}
 
 
-def loaded(spec: str) -> WordBpe:
+def loaded(spec: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
     """The worker's encoder for a vocabulary, made once."""
-    if spec not in _LOADED:
+    if (kind, spec) not in _LOADED:
         _LOADED.clear()
-        _LOADED[spec] = WordBpe(spec)
-    return _LOADED[spec]
+        _LOADED[kind, spec] = kind(spec)
+    return _LOADED[kind, spec]
 
 
 def read_vocabulary(path: str | None = None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +38,12 @@ def scratch(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def open_file(path: str, mode: str = "r"):
+    """Open a file of a shared store on an executor, to read or to write."""
+    store, own = FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    if mode == "r":
+        return store.open_input_stream(own)
+    store.create_dir(own.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(own)
