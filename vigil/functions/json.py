@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SENTINEL = "#eor"
+# Texts whose envelope may have further members: a comma after a closed list or
+# object, or before any object starts. Flat objects, the bulk, have neither.
+_MORE_MEMBERS = r'[\]}]\s*,\s*"|^[^{]*,'
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
@@ -26,8 +29,10 @@ def parse_envelope(text: Column, value_schema: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{_SENTINEL}":true}}'))
     parsed = F.from_json(wrapped, f"v {value_schema}, `{_SENTINEL}` boolean", STRICT_OPTIONS)
+    # Text such as ``1,"b":2`` would add members to the envelope.
+    one = ~text.rlike(_MORE_MEMBERS) | (F.size(F.json_object_keys(wrapped)) == 2)
     return F.struct(parsed["v"].alias("v"),
-                    F.coalesce(parsed[_SENTINEL], F.lit(False)).alias("ok"))
+                    (F.coalesce(parsed[_SENTINEL], F.lit(False)) & F.coalesce(one, F.lit(False))).alias("ok"))
 
 
 def has_key(text: Column, parsed_field: Column, key: str) -> Column:
