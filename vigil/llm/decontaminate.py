@@ -78,7 +78,7 @@ def _text_key() -> Column:
 def _items(benchmark: DataFrame) -> DataFrame:
     """Distinct benchmark items by their shingles, with all their ids."""
     shingles = benchmark.select("item_id", _shingles(F.coalesce("text", F.lit(""))).alias("shingles"))
-    return (shingles.where(F.size("shingles") > 0).groupBy("shingles").agg(F.collect_list("item_id").alias("item_ids"))
+    return (shingles.where(F.size("shingles") > 0).groupBy("shingles").agg(F.collect_list(F.struct("item_id")).alias("item_ids"))
             .select(F.xxhash64("shingles").alias("item"), "item_ids", "shingles", F.size("shingles").alias("size")))
 
 
@@ -120,7 +120,7 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select("window", "item", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY))
     best = windows.select("doc_id", "text_key", "start", "window").join(alike, "window").groupBy("doc_id", "text_key", "item").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
-    return best.join(items.select("item", F.explode("item_ids").alias("item_id")), "item").select(
+    return best.join(items.select("item", F.inline("item_ids")), "item").select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.start")).cast("long").alias("start"), "text_key")
 
 

@@ -60,10 +60,10 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a long) of every document,
-    after a column ``row`` if the input has one."""
-    own = [name for name in ("row",) if name in docs.columns]
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, numbered: bool = False) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (64 bits as a long) of every document; of
+    ``numbered`` ones after their column ``row`` (a long)."""
+    own = ["row"] if numbered else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,14 +211,15 @@ def connect(edges: DataFrame) -> DataFrame:
 
 
 def group(prints: DataFrame, distance: int = DISTANCE, size: int = SHARD) -> DataFrame:
-    """``fingerprint, component_id``: the smallest ``doc_id`` of the group that
-    each distinct fingerprint belongs to."""
+    """``fingerprint, root, component_id``: the group that each distinct
+    fingerprint belongs to, named by its smallest fingerprint, and the smallest
+    ``doc_id`` in it."""
     points = scratch(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
     roots = connect(links(points.select("fingerprint"), distance, size))
     rooted = points.join(roots, points["fingerprint"] == roots["member"], "left").select(
         "fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
     first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(first, "root").select("fingerprint", "component_id")
+    return rooted.join(first, "root").select("fingerprint", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, distance: int = DISTANCE, shingle: int = SHINGLE) -> DataFrame:
@@ -234,9 +235,9 @@ def keep_first(docs: DataFrame, distance: int = DISTANCE, shingle: int = SHINGLE
     Rows are numbered in a written copy, so repeated ids stay apart.
     """
     kept = scratch(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
-    prints = scratch(fingerprints(kept.select("row", "document.doc_id", "document.text"), shingle), "prints")
+    prints = scratch(fingerprints(kept.select("row", "document.doc_id", "document.text"), shingle, numbered=True), "prints")
     grouped = prints.join(group(prints, distance), "fingerprint")
-    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     return kept.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
