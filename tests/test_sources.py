@@ -34,11 +34,14 @@ def test_log_objects_filter_suffixes_at_any_depth(spark):
     _write(root, "a/b/two.log.gz", SYSLOG + "\n" + SYSLOG, gz=True)
     _write(root, "three.json.gz", GENERIC, gz=True)
     _write(root, "c/four.log", SYSLOG)
+    _write(root, "_five.log", SYSLOG)
+    _write(root, "_d/.six.json.gz", GENERIC, gz=True)
     _write(root, "skip.txt", SYSLOG)
+    _write(root, "_skip.txt", SYSLOG)
     _write(root, "skip.json.bak", GENERIC)
     got = log_sources.read_log_objects(spark, root)
     origins = sorted(r["origin"] for r in got.collect())
-    assert origins == ["a/b/two.log.gz", "a/b/two.log.gz", "a/one.json", "c/four.log",
+    assert origins == ["_d/.six.json.gz", "_five.log", "a/b/two.log.gz", "a/b/two.log.gz", "a/one.json", "c/four.log",
                        "three.json.gz"]
 
 
@@ -49,11 +52,12 @@ def test_cloudtrail_archives_explode_records_and_reject_broken(spark):
     _write(root, "AWSLogs/1/x.json.gz", json.dumps(doc), gz=True)
     _write(root, "AWSLogs/1/y.json.gz", '{"Records": [{"eventName": "Del', gz=True)
     _write(root, "AWSLogs/1/z.json", json.dumps(doc))
+    _write(root, "AWSLogs/_2/.w.json.gz", json.dumps(doc, indent=1), gz=True)
     records, rejects = log_sources.read_cloudtrail_archives(spark, root)
-    assert records.count() == 2
+    assert records.count() == 4
     assert [r["origin"] for r in rejects.collect()] == ["AWSLogs/1/y.json.gz"]
     events = normalize.ingest_logs(records, "2024-04-01").events
-    assert sorted(r["action"] for r in events.collect()) == ["ConsoleLogin", "GetObject"]
+    assert sorted(r["action"] for r in events.collect()) == ["ConsoleLogin", "ConsoleLogin", "GetObject", "GetObject"]
     assert {r["source_hint"] for r in records.collect()} == {"cloudtrail"}
 
 
@@ -82,6 +86,7 @@ def test_scan_reports_from_files_missing_empty_and_by_line(spark):
     _write(root, "1.out", json.dumps(grype))
     _write(root, "2.out", nuclei)
     _write(root, "3.out", "")
+    _write(root, "_6.out", json.dumps(grype))
     t0 = dt.datetime(2024, 3, 1)
     manifest = spark.createDataFrame([
         (1, "grype", "", "sca", "img", t0, t0, f"{root}/1.out"),
@@ -89,6 +94,7 @@ def test_scan_reports_from_files_missing_empty_and_by_line(spark):
         (3, "nuclei", "", "url", "https://b", t0, t0, f"{root}/3.out"),
         (4, "trivy", "", "container", "img", t0, t0, f"{root}/4.out"),
         (5, "nuclei", "", "url", "https://c", t0, t0, f"{root}/5.out"),
+        (6, "grype", "", "sca", "img", t0, t0, f"{root}/_6.out"),
     ], "scan_id bigint, tool string, format string, scan_type string, target string, "
        "started_at timestamp, completed_at timestamp, path string")
     loaded = {r["scan_id"]: (r["found"], r["payload"])
@@ -100,6 +106,7 @@ def test_scan_reports_from_files_missing_empty_and_by_line(spark):
                      2: ("completed", {"low": 5, "total": 5}),
                      3: ("completed", {"total": 0}),
                      4: ("failed", {"total": 0}),
-                     5: ("failed", {"total": 0})}
+                     5: ("failed", {"total": 0}),
+                     6: ("completed", {"high": 1, "total": 1})}
     assert result.findings.filter(F.col("scan_id") == 2).count() == 5
     assert {r["scan_id"] for r in result.rejects.collect()} == {4, 5}

@@ -15,18 +15,3 @@ def fence(df: DataFrame) -> DataFrame:
     unused columns are still pruned.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the
-    session has cores (a few large or gzip files) before CPU-heavy parsing.
-
-    Large inputs already split into many tasks are returned unchanged, so no
-    shuffle is added at scale; streams are never repartitioned here.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions import fence, spread
+from vigil.functions import fence
 from vigil.functions.json import ddl_struct, parse_envelope
 from vigil.functions.text import strip
 from vigil.schemas import (CHECKOV_REPORT_JSON, GRYPE_REPORT_JSON, NUCLEI_LINE_JSON,

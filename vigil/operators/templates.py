@@ -3,7 +3,7 @@
 The message of an event is the syslog message after its header, else the
 ``msg`` (or ``message``) field of the stored record, else the action. Its
 template masks the variable parts (addresses, numbers, hex ids, quoted
-values, paths, key=value values) with placeholders, so messages that differ
+values, paths, key=value values, account names) with placeholders, so messages that differ
 only in those parts group together. This is a per-row rewrite with built-in
 regular expressions followed by one aggregation with a map-side partial
 step: a template shared by a third of all events is pre-counted in every
@@ -28,13 +28,16 @@ MASKS = [
     (r"\"[^\"]*\"|'[^']*'", "<STR>"),
     (r"(?<==)[^\s;,]+", "<VAL>"),
     (r"\b\d+(\.\d+)?\b", "<NUM>"),
+    # Account names: what follows "user", and "for" or "by" without it.
+    (r"(?i)(?<=\buser )(?!<)[^\s,;:()]+", "<USER>"),
+    (r"(?i)(?<=\b(?:for|by) )(?!<|invalid user\b|user\b)[^\s,;:()]+", "<USER>"),
 ]
 
 
 def event_message(raw: Column, action: Column) -> Column:
     """The free-text message of a stored event."""
     line = F.get_json_object(raw, "$.raw")
-    syslog_msg = F.when(line.rlike(SYSLOG_HEADER), F.regexp_extract(line, SYSLOG_HEADER, 7))
+    syslog_msg = F.when(line.rlike(SYSLOG_HEADER), F.regexp_extract(line, SYSLOG_HEADER, 5))
     return F.coalesce(syslog_msg, line, F.get_json_object(raw, "$.msg"),
                       F.get_json_object(raw, "$.message"), action, F.lit(""))
 

@@ -15,6 +15,8 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Small input files are split too, so that parsing uses all cores.
+    "spark.sql.files.openCostInBytes": "262144",
     "spark.ui.enabled": "false",
 }
 

@@ -6,8 +6,8 @@ whole, on the executors, and joined to the manifest on its normalised path;
 no report content passes through the driver. A manifest row whose file is missing
 keeps a null payload and ``found`` false. Spark's file sources produce no
 row for a zero-length file, so the folder's file names are also listed (on
-the driver, as Spark's own file index does) to tell an empty report (a clean
-line-format run) from a missing one.
+the executors) to tell an empty report (a clean line-format run) from a
+missing one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sources.logs import list_files
+from vigil.sources.logs import list_files, read_text_files
 
 
 def _bare_path(col):
@@ -26,11 +26,9 @@ def _bare_path(col):
 def read_scan_reports(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """The ``scan_reports`` shape for every manifest row, payload read whole
     from its file under ``folder``; adds ``found``."""
-    files = (spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-             .select(F.col("value").alias("_content"),
-                     _bare_path(F.col("_metadata.file_path")).alias("_path")))
-    _, names = list_files(spark, folder)
-    present = spark.createDataFrame([(n,) for n in names], "path string").select(
+    files = read_text_files(spark, folder, whole=True).select(
+        F.col("value").alias("_content"), _bare_path(F.col("path")).alias("_path"))
+    present = list_files(spark, folder).select(
         _bare_path(F.col("path")).alias("_path"), F.lit(True).alias("found"))
     runs = manifest.withColumn("_path", _bare_path(F.col("path")))
     joined = runs.join(present, "_path", "left").join(files, "_path", "left")
@@ -48,9 +46,8 @@ def read_scan_report_lines(spark: SparkSession, folder: str, manifest: DataFrame
     and the line as ``payload``; runs without lines (empty or missing files)
     give no rows.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
-             .select(F.col("value").alias("payload"),
-                     _bare_path(F.col("_metadata.file_path")).alias("_path")))
+    lines = read_text_files(spark, folder).select(
+        F.col("value").alias("payload"), _bare_path(F.col("path")).alias("_path"))
     runs = manifest.withColumn("_path", _bare_path(F.col("path")))
     return lines.join(runs, "_path", "inner").select(
         "scan_id", "tool", "format", "scan_type", "target", "started_at", "completed_at",
