@@ -4,6 +4,7 @@ survive a restart from their checkpoint."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -45,15 +46,15 @@ def test_expire_logs_keeps_cutoff_and_is_idempotent(spark):
             (3, dt.datetime(2024, 3, 1), "s", "file", "info", "t", "", "", "", "", "", "", None,
              [], None)]
     store.seed_table(spark.createDataFrame(rows, LOGS), root, "logs")
-    logs = spark.read.parquet(store.table_dir(root, "logs"))
-    out = f"{root}/retained"
-    expired = store.expire_logs(logs, out, "2024-04-01 00:00:00", 90)
-    kept = spark.read.parquet(out)
-    assert expired == 1
-    assert sorted(r["id"] for r in kept.collect()) == [1, 3]
-    again = f"{root}/retained-again"
-    assert store.expire_logs(kept, again, "2024-04-01 00:00:00", 90) == 0
-    assert spark.read.parquet(again).count() == 2
+    left = lambda: sorted(r["id"] for r in store.read_store(spark, root, "logs").collect())
+    assert left() == [1, 2, 3]
+    assert store.expire_store(spark, root, "2024-04-01 00:00:00", 90) == 1
+    assert left() == [1, 3]
+    assert store.expire_store(spark, root, "2024-04-01 00:00:00", 90) == 0
+    store.write_logs(spark.createDataFrame(rows[2:], LOGS).drop("id"), root, AS_OF)
+    assert len(left()) == 3
+    # a bound with an offset: 2 January 02:00 there is midnight in UTC
+    assert store.read_store(spark, root, "logs", start="2024-01-02T02:00:00+02:00").count() == 3
 
 
 def test_write_scans_children_then_headers(spark, sf0001):
@@ -106,23 +107,32 @@ def test_stream_counts_and_windows_equal_batch(spark, sf0001):
     got = {(r["source"], r["severity"]): r["count"]
            for r in streaming.read_latest_snapshot(spark, f"{base}/counts").collect()}
     assert got == want
+    # A crash after the last trigger wrote and before it was recorded: the
+    # trigger runs and writes again.
+    last = max(os.listdir(f"{base}/c1/commits"), key=lambda name: int(name) if name.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{base}/c1/commits/{name}")
+    streaming.stream_log_counts(logs_stream, f"{base}/counts", f"{base}/c1",
+                                available_now=True).awaitTermination()
+    assert {(r["source"], r["severity"]): r["count"]
+            for r in streaming.read_latest_snapshot(spark, f"{base}/counts").collect()} == want
     streaming.stream_failed_auth(logs_stream, f"{base}/auth", f"{base}/c2",
                                  available_now=True).awaitTermination()
     hits = logs.filter((F.col("event_type") == "authentication")
                        & F.col("severity").isin(stats.FAILED_AUTH_SEVERITIES))
     batch = hits.groupBy(F.date_trunc("day", "timestamp").alias("window_start"), "source_ip",
                          "actor").agg(F.count(F.lit(1)).alias("failed_auths"))
-    got_w = streaming.read_latest_snapshot(spark, f"{base}/auth").select(
+    got_w = streaming.read_updated_windows(spark, f"{base}/auth").select(
         "window_start", "source_ip", "actor", "failed_auths")
     assert got_w.exceptAll(batch).count() == 0 and batch.exceptAll(got_w).count() == 0
 
 
-def test_append_mode_drops_events_behind_the_watermark(spark):
+def test_events_behind_the_watermark_are_dropped(spark):
     """Made-up failed logins in three files, one micro-batch each. Spark
     drops input behind the watermark that was in force for the previous
-    batch, so the late day-2 event of the third file is dropped in append
-    mode; complete mode keeps every event. Append mode emits only windows the
-    watermark has closed (not the day-30 one)."""
+    batch, so the late day-2 event of the third file is dropped. Append mode
+    writes only windows the watermark has closed, update mode the open day-30
+    one too; with a long delay it keeps the late event."""
     import time
 
     src = fresh()
@@ -136,17 +146,18 @@ def test_append_mode_drops_events_behind_the_watermark(spark):
         spark.createDataFrame(rows, LOGS).coalesce(1).write.parquet(f"{src}/{name}")
         time.sleep(1.2)
     results = {}
-    for mode in ("append", "complete"):
+    for name, mode, delay in (("append", "append", "1 hour"), ("update", "update", "1 hour"), ("patient", "update", "30 days")):
         out = fresh()
         stream = (spark.readStream.schema(LOGS).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", "true").parquet(src))
-        streaming.stream_failed_auth(stream, f"{out}/o", f"{out}/c", mode=mode,
+        streaming.stream_failed_auth(stream, f"{out}/o", f"{out}/c", mode=mode, delay=delay,
                                      available_now=True).awaitTermination()
-        read = (streaming.read_latest_snapshot(spark, f"{out}/o") if mode == "complete"
+        read = (streaming.read_updated_windows(spark, f"{out}/o") if mode == "update"
                 else spark.read.parquet(f"{out}/o"))
-        results[mode] = {r["window_start"].day: r["failed_auths"] for r in read.collect()}
+        results[name] = {r["window_start"].day: r["failed_auths"] for r in read.collect()}
     assert results["append"] == {1: 1, 10: 1, 20: 1}
-    assert results["complete"] == {1: 1, 2: 1, 10: 1, 20: 1, 30: 1}
+    assert results["update"] == {1: 1, 10: 1, 20: 1, 30: 1}
+    assert results["patient"] == {1: 1, 2: 1, 10: 1, 20: 1, 30: 1}
 
 
 def test_time_bounded_store_reads_prune_partitions(spark, sf0001):
@@ -170,10 +181,10 @@ def test_full_report_export_writes_every_section(spark, sf0001):
                export.export_report(spark, "full", tables, fresh() + "/out").collect()}
     v, s = tables["vulnerabilities"], tables["scan_results"]
     assert written == {
-        "vulnerabilities": reports.report_vulnerabilities(v, s).count(),
-        "sbom": reports.report_sbom(tables["sbom_components"]).count(),
-        "cloud": reports.report_cloud(tables["cloud_findings"]).count(),
-        "severity": reports.executive_severity(v, s).count(),
+        "vulnerabilities": v.count(),
+        "sbom": tables["sbom_components"].count(),
+        "cloud": tables["cloud_findings"].count(),
+        "severity_counts": reports.executive_severity(v, s).count(),
         "scan_activity": reports.scan_activity(s).count(),
         "risk_score": 1,
         "top_cves": reports.top_cves(v, s).count(),
@@ -184,9 +195,9 @@ def test_sliding_windows_equal_batch_windows(spark, sf0001):
     base = fresh()
     logs_stream = streaming.read_table_stream(spark, sf0001, "logs.parquet", LOGS)
     streaming.stream_failed_auth(logs_stream, f"{base}/o", f"{base}/c", window="24 hours",
-                                 slide="6 hours", delay="1 hour", mode="complete",
+                                 slide="6 hours", delay="1 hour",
                                  available_now=True).awaitTermination()
-    got = streaming.read_latest_snapshot(spark, f"{base}/o").select(
+    got = streaming.read_updated_windows(spark, f"{base}/o").select(
         "window_start", "window_end", "source_ip", "actor", "failed_auths", "first_attempt")
     logs = read_table(spark, sf0001, "logs")
     hits = logs.filter((F.col("event_type") == "authentication")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import (correlate, findings, normalize, policies, reports, search, stats,
-                             templates, timeline)
+from vigil.operators import (correlate, findings, normalize, policies, posture, reports, search,
+                             stats, templates, timeline)
 from vigil.plans import export, investigate, scans, store
 from vigil.schemas import LOGS, RAW_LOGS
 from vigil.session import scratch_path
@@ -438,9 +438,35 @@ def ingest_scans_job(spark: SparkSession, root: str) -> DataFrame:
     return scans.ingest_scans(_reports(spark, root)).headers
 
 
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` saved with the run in a new folder, and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def scan_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scanner runs whose report is missing or unreadable."""
+    return _saved(scans.ingest_scans(_reports(spark, root)).rejects, "scan-rejects")
+
+
+def build_gate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per target, a verdict over the latest run of every scanner."""
+    return posture.build_gate(scans.ingest_scans(_reports(spark, root)).headers)
+
+
 def ingest_cloud_reports_job(spark: SparkSession, root: str) -> DataFrame:
-    """One posture finding table across providers and tools."""
-    return scans.multi_cloud_findings(_reports(spark, root))
+    """Posture findings of all providers and tools, appended to the store."""
+    base = scratch_path(spark, "cloud-store")
+    found = scans.multi_cloud_findings(_reports(spark, root))
+    store.write_cloud_findings(found, base, lineage=("scan_id",))
+    return store.read_store(spark, base, "cloud_findings", lineage=("scan_id",)).select(*found.columns)
+
+
+def cloud_report_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prowler lines of unknown providers and unreadable ScoutSuite reports."""
+    both = _reports(spark, root).unionByName(_t(spark, root, "posture_reports").select(*_reports(spark, root).columns))
+    return _saved(scans.ingest_cloud_reports(both).rejects, "cloud-rejects")
 
 
 def cloud_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -450,12 +476,14 @@ def cloud_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_syslog_messages_job(spark: SparkSession, root: str,
                                as_of: str = QUARTER_END) -> DataFrame:
-    """Landed syslog datagrams (``udp:`` senders) normalised into events."""
+    """Landed syslog datagrams (``udp:`` senders) as events of the store."""
     raw = _t(spark, root, "raw_logs")
     landed = raw.filter(F.col("origin").startswith("udp:"))
-    result = normalize.ingest_logs(log_sources.read_syslog_messages(landed), as_of,
-                                   keep=("origin", "received_at"))
-    return result.events.select("origin", "received_at", "timestamp", "source", "source_type",
+    lineage = ("origin", "received_at")
+    result = normalize.ingest_logs(log_sources.read_syslog_messages(landed), as_of, keep=lineage)
+    base = scratch_path(spark, "syslog-store")
+    store.write_logs(result.events, base, as_of, lineage)
+    return store.read_store(spark, base, "logs", lineage).select("origin", "received_at", "timestamp", "source", "source_type",
                                 "severity", "event_type", "actor", "action", "target_resource",
                                 "source_ip", "tags")
 
@@ -467,6 +495,48 @@ def upsert_policies_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ingest_log_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the mixed feed that the ingest rejects, with the reason."""
+    raw = _t(spark, root, "raw_logs")
+    return _saved(normalize.reject_records(raw, ["record_key", "origin", "received_at"]), "log-rejects")
+
+
+def ingest_log_summary_job(spark: SparkSession, root: str, as_of: str = QUARTER_END) -> DataFrame:
+    """Events per source type and rejected records of one ingest."""
+    return _saved(normalize.ingest_logs(_t(spark, root, "raw_logs"), as_of).summary, "log-summary")
+
+
+# ------------------------------------------------- gates, changes, inventories
+def severity_gate_never_job(spark: SparkSession, root: str) -> DataFrame:
+    """The release gate that only failed scans fail."""
+    return reports.severity_gate(_t(spark, root, "scan_results"), _t(spark, root, "vulnerabilities"), "never")
+
+
+def finding_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """New, persisting and fixed findings of each scan."""
+    return posture.finding_changes(_t(spark, root, "scan_results"), _t(spark, root, "vulnerabilities"))
+
+
+def suspected_takeovers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Successful logins right after repeated failures of the same actor."""
+    return posture.suspected_takeovers(_t(spark, root, "logs"))
+
+
+def compliance_posture_job(spark: SparkSession, root: str) -> DataFrame:
+    """Passing and failing posture findings per provider and framework."""
+    return posture.compliance_posture(_t(spark, root, "cloud_findings"))
+
+
+def license_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses of the stored software inventory."""
+    return posture.license_inventory(_t(spark, root, "sbom_components"))
+
+
+def failed_auth_sliding_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failed authentications of the last 24 hours, for every hour."""
+    return streaming.failed_auth_windows(_t(spark, root, "logs"), "24 hours", "1 hour")
+
+
 # --------------------------------------------------------------- export jobs
 def _export(spark: SparkSession, root: str, kind: str) -> DataFrame:
     tables = {name: _t(spark, root, name) for name in
@@ -510,6 +580,11 @@ def export_full_report_job(spark: SparkSession, root: str) -> DataFrame:
     return _export(spark, root, "full")
 
 
+def export_report_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sections that a full export wrote, with their row counts."""
+    return _export(spark, root, "full").select("section", F.col("rows").alias("row_count"))
+
+
 # ------------------------------------------------------------ streaming jobs
 def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Run continuous ingestion over the raw feed until it is consumed, then
@@ -523,34 +598,25 @@ def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/events")
 
 
-def stream_log_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Running counts per source and severity after the whole table streamed in."""
+def stream_log_counts_job(spark: SparkSession, root: str, files: str = "logs.parquet") -> DataFrame:
+    """Running counts per source and severity after all ``files`` streamed in."""
     base = scratch_path(spark, "stream-counts")
-    logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
+    logs = streaming.read_table_stream(spark, root, files, LOGS)
     streaming.stream_log_counts(logs, f"{base}/snapshot", f"{base}/checkpoint",
                                 available_now=True).awaitTermination()
     return streaming.read_latest_snapshot(spark, f"{base}/snapshot")
 
 
-def stream_failed_auth_job(spark: SparkSession, root: str, window: str = "24 hours",
-                           delay: str = "1 hour") -> DataFrame:
-    """Daily failed-authentication windows, every window kept (complete mode)."""
+def stream_failed_auth_job(spark: SparkSession, root: str, files: str = "logs.parquet",
+                           window: str = "24 hours", delay: str = "30 days") -> DataFrame:
+    """Daily failed-authentication windows after all ``files`` streamed in.
+    Events later than ``delay`` are dropped; the default outlasts the longest
+    delivery."""
     base = scratch_path(spark, "stream-auth")
-    logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
-    streaming.stream_failed_auth(logs, f"{base}/snapshot", f"{base}/checkpoint", window,
-                                 None, delay, "complete", available_now=True).awaitTermination()
-    return streaming.read_latest_snapshot(spark, f"{base}/snapshot")
-
-
-def stream_failed_auth_late_job(spark: SparkSession, root: str, window: str = "24 hours",
-                                delay: str = "1 hour") -> DataFrame:
-    """Daily failed-authentication windows emitted as they close, dropping
-    events that arrive behind the watermark (append mode)."""
-    base = scratch_path(spark, "stream-auth-late")
-    logs = streaming.read_table_stream(spark, root, "logs.parquet", LOGS)
+    logs = streaming.read_table_stream(spark, root, files, LOGS)
     streaming.stream_failed_auth(logs, f"{base}/windows", f"{base}/checkpoint", window,
-                                 None, delay, "append", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{base}/windows")
+                                 None, delay, available_now=True).awaitTermination()
+    return streaming.read_updated_windows(spark, f"{base}/windows")
 
 
 # --------------------------------------------------------- investigation jobs

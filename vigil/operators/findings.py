@@ -361,6 +361,16 @@ def prowler_array(payload: Column) -> Column:
     return F.transform(good, one)
 
 
+def unknown_provider_lines(payload: Column) -> Column:
+    """The prowler lines that are JSON objects of another provider than aws,
+    azure or gcp."""
+    lines = F.transform(_lines(payload), lambda l: F.struct(
+        strip(l).alias("t"), parse_envelope(strip(l), "struct<Provider:string>").alias("p")))
+    provider = lambda x: F.lower(F.coalesce(x["p"]["v"]["Provider"], F.lit("aws")))
+    bad = F.filter(lines, lambda x: x["p"]["ok"] & x["t"].startswith("{") & ~provider(x).isin(PROVIDERS))
+    return F.transform(bad, lambda x: x["t"])
+
+
 def scoutsuite_doc(payload: Column) -> Column:
     return document(payload, ddl_struct(SCOUTSUITE_REPORT_JSON))
 

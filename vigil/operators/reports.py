@@ -50,6 +50,14 @@ def report_vulnerabilities(vulns: DataFrame, scans: DataFrame, date_from=None, d
     scan-side filter is set. Order: CVSS descending (nulls last), severity as
     text, finding id.
     """
+    order = [F.desc_nulls_last("cvss_score"), F.asc_nulls_last("severity"), F.asc("id")]
+    if limit is not None and not (date_from or date_to or target or scan_type):
+        # Nothing about the scan decides: only the findings shown need theirs.
+        own = [F.col("severity").isin(severity)] if severity else []
+        own += [F.col("scan_id").isin(scan_ids)] if scan_ids else []
+        for condition in own:
+            vulns = vulns.filter(condition)
+        vulns = vulns.orderBy(*order).limit(limit)
     df = findings_with_scans(vulns, scans).filter(_date_bounds("started_at", date_from, date_to))
     if target:
         df = df.filter(has("target", target))
@@ -59,8 +67,7 @@ def report_vulnerabilities(vulns: DataFrame, scans: DataFrame, date_from=None, d
         df = df.filter(F.col("scan_type") == scan_type)
     if scan_ids:
         df = df.filter(F.col("scan_id").isin(scan_ids))
-    out = df.orderBy(F.desc_nulls_last("cvss_score"), F.asc_nulls_last("severity"),
-                     F.asc("id")).select(
+    out = df.orderBy(*order).select(
         "id", "vuln_id", "severity", "cvss_score", "package", "installed_version",
         "fixed_version", "description", "target", "scan_type", "started_at")
     return out.limit(limit) if limit is not None else out
@@ -209,8 +216,10 @@ def severity_gate(scans: DataFrame, vulns: DataFrame, fail_on: str = "high") ->
     """
     if fail_on == "never":
         blocking = F.lit(False)
+    elif fail_on not in SEVERITY_RANK:
+        raise ValueError(f"fail_on is never or one of {', '.join(SEVERITY_RANK)}, not {fail_on!r}")
     else:
-        threshold = SEVERITY_RANK.get(fail_on, 0)
+        threshold = SEVERITY_RANK[fail_on]
         rank = F.lit(0)
         for name, value in SEVERITY_RANK.items():
             rank = F.when(F.col("severity") == name, F.lit(value)).otherwise(rank)

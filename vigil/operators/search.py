@@ -9,7 +9,6 @@ small merge, never a global sort of the matches.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,20 +107,18 @@ ORDER BY discovered_at DESC, id ASC LIMIT 50
 
 STORED_TABLES = ["logs", "scan_results", "vulnerabilities", "sbom_components", "cloud_findings"]
 
-_TRAILING_LIMIT = re.compile(r"\blimit\s+\d+\s*;?\s*$", re.IGNORECASE)
-
-
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str,
             limit: int | None = 100) -> DataFrame:
     """Run a caller's Spark SQL over the stored tables, capped at ``limit``.
 
     The tables are registered as temporary views under their names. The cap
-    is skipped only when the statement already ends in ``LIMIT n``. Meant
-    for trusted callers: any statement the session allows will run.
+    is skipped only when the statement's own plan ends in a limit. Meant for
+    trusted callers: any statement the session allows will run.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     out = spark.sql(text.strip().rstrip(";"))
-    if limit is not None and not _TRAILING_LIMIT.search(text.strip()):
+    own = out._jdf.queryExecution().analyzed().nodeName()
+    if limit is not None and own != "GlobalLimit":
         out = out.limit(limit)
     return out

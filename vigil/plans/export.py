@@ -75,7 +75,7 @@ def executive_sections(vulns: DataFrame, scans: DataFrame, date_from=None,
                        date_to=None) -> dict[str, DataFrame]:
     """Severity counts, scan activity, risk score and top CVEs as text."""
     return {
-        "severity": as_text(reports.executive_severity(vulns, scans, date_from, date_to)),
+        "severity_counts": as_text(reports.executive_severity(vulns, scans, date_from, date_to)),
         "scan_activity": as_text(reports.scan_activity(scans, date_from, date_to)),
         "risk_score": as_text(reports.risk_score(vulns, scans, date_from, date_to)),
         "top_cves": as_text(reports.top_cves(vulns, scans, date_from, date_to)),
@@ -85,33 +85,34 @@ def executive_sections(vulns: DataFrame, scans: DataFrame, date_from=None,
 def export_report(spark: SparkSession, kind: str, tables: dict[str, DataFrame], out: str,
                   date_from=None, date_to=None, target: str = "",
                   severity: list[str] | None = None, scan_type: str = "",
-                  scan_ids: list[int] | None = None) -> DataFrame:
+                  scan_ids: list[int] | None = None, limit: int | None = None) -> DataFrame:
     """Write the sections of a report type under ``out``: vulnerability,
     sbom, cloud, executive or full (all). Each section takes the filters it
     knows (dates everywhere; target, severity, scan type and scan ids for
     findings; target and scan ids for components; severity for posture);
-    executive sections take only the dates. Returns one row per written
-    section: section, path and rows."""
+    executive sections take only the dates. ``limit`` caps the rows of the
+    first three. Returns one row per written section: section, path and rows,
+    counted as records, whose text may span lines."""
     v, s = tables.get("vulnerabilities"), tables.get("scan_results")
     c, k = tables.get("sbom_components"), tables.get("cloud_findings")
     sections: dict[str, DataFrame] = {}
     if kind in ("vulnerability", "full"):
         sections["vulnerabilities"] = vulnerability_section(
             v, s, date_from=date_from, date_to=date_to, target=target, severity=severity,
-            scan_type=scan_type, scan_ids=scan_ids)
+            scan_type=scan_type, scan_ids=scan_ids, limit=limit)
     if kind in ("sbom", "full"):
         sections["sbom"] = sbom_section(c, date_from=date_from, date_to=date_to, target=target,
-                                        scan_ids=scan_ids)
+                                        scan_ids=scan_ids, limit=limit)
     if kind in ("cloud", "full"):
         sections["cloud"] = cloud_section(k, date_from=date_from, date_to=date_to,
-                                          severity=severity)
+                                          severity=severity, limit=limit)
     if kind in ("executive", "full"):
         sections.update(executive_sections(v, s, date_from, date_to))
     written = []
     for name, df in sections.items():
         path = f"{out.rstrip('/')}/{name}"
         write_section(df, path)
-        written.append(spark.read.option("header", True).csv(path).agg(
+        written.append(read_section(spark, path, df.columns).agg(
             F.lit(name).alias("section"), F.lit(path).alias("path"),
             F.count(F.lit(1)).alias("rows")))
     result = written[0]

@@ -24,9 +24,9 @@ def investigate_ip(logs: DataFrame, ip: str, k: int = 10, limit: int = 200) -> d
 
 
 def investigate_package(components: DataFrame, scans: DataFrame, vulns: DataFrame,
-                        logs: DataFrame, name: str, limit: int = 50) -> dict[str, DataFrame]:
+                        logs: DataFrame, name: str, limit: int | None = None) -> dict[str, DataFrame]:
     """Where SBOMs list a package, findings that name it, events that mention
-    it and its severity counts."""
+    it and its severity counts; ``limit`` caps each list."""
     return {
         "sbom_occurrences": correlate.package_sbom_occurrences(components, scans, name, limit),
         "vulnerabilities": correlate.package_vulnerabilities(vulns, scans, name, limit),
@@ -36,13 +36,14 @@ def investigate_package(components: DataFrame, scans: DataFrame, vulns: DataFram
 
 
 def investigate_vuln(vulns: DataFrame, scans: DataFrame, cloud: DataFrame, logs: DataFrame,
-                     vuln_id: str, hours: int = 1, limit: int = 50) -> dict[str, DataFrame]:
+                     vuln_id: str, hours: int = 1, limit: int | None = None) -> dict[str, DataFrame]:
     """Scans that found a vulnerability, posture findings that name it, and
-    events within ``hours`` of each of those scans."""
+    events within ``hours`` of any of those scans, each once."""
+    nearby = correlate.vuln_log_window(vulns, scans, logs, vuln_id, hours)
     return {
         "scan_hits": correlate.vuln_scan_hits(vulns, scans, vuln_id),
         "cloud_findings": search.vuln_cloud_findings(cloud, vuln_id, limit),
-        "nearby_events": correlate.vuln_log_window(vulns, scans, logs, vuln_id, hours),
+        "nearby_events": nearby.drop("scan_id", "started_at", "target").distinct(),
     }
 
 
