@@ -105,7 +105,7 @@ def compliance_posture(cloud: DataFrame) -> DataFrame:
 
 COMPLIANCE_POSTURE_SQL = """
 WITH e AS (SELECT provider, check_id, coalesce(status = 'PASS', false) AS ok,
-                  unnest(list_distinct(list_filter(compliance, x -> x <> ''))) AS framework FROM cloud_findings)
+                  unnest(list_distinct(list_filter(compliance, lambda x: x <> ''))) AS framework FROM cloud_findings)
 SELECT provider, framework, count(*) AS findings, count(*) FILTER (WHERE ok) AS passed,
        count(*) FILTER (WHERE NOT ok) AS failed, count(DISTINCT check_id) FILTER (WHERE NOT ok) AS failing_checks
 FROM e GROUP BY provider, framework
@@ -124,7 +124,7 @@ def license_inventory(components: DataFrame) -> DataFrame:
 
 
 LICENSE_INVENTORY_SQL = """
-WITH n AS (SELECT name, version, target, list_distinct(list_filter(coalesce(licenses, []), x -> x <> '')) AS l FROM sbom_components),
+WITH n AS (SELECT name, version, target, list_distinct(list_filter(coalesce(licenses, []), lambda x: x <> '')) AS l FROM sbom_components),
 e AS (SELECT name, version, target, unnest(CASE WHEN len(l) > 0 THEN l ELSE [''] END) AS license FROM n)
 SELECT license, count(DISTINCT (name, version)) AS components, count(DISTINCT target) AS targets FROM e GROUP BY license
 """
