@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from vigil.llm.common import read_table, texts
 
 #: Entries that a worker's memories of pieces and of whole chunks hold at most.
-REMEMBERED_PIECES, REMEMBERED_CHUNKS = 400_000, 200_000
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 600_000, 300_000
 #: Longer pieces are not remembered.
 LONGEST_REMEMBERED = 40
 #: Documents handled at a time within a batch.
