@@ -46,3 +46,17 @@ def test_windows(spark):
     hit = {text for doc_id, text in docs if any(True for _ in plain([(doc_id, text)], items))}
     assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(str(d) for d in docs if d[1] not in hit)
     assert decontaminate.find(frame.limit(0), benchmark).count() == decontaminate.find(frame, benchmark.limit(0)).count() == 0
+
+
+def test_reordered_and_edited_copies(spark):
+    """Copies that no longer have the item's words in their places."""
+    short, long, around = prose(11, 50).split(), prose(12, 150, 4000).split(), prose(13, 60)
+    added = [*long[:60], *prose(14, 10).split(), *long[60:]]
+    added[4] = added[155] = "changed"
+    items = [(1, " ".join(short)), (2, " ".join(long))]
+    docs = [(1, f"{around} {' '.join(short[25:] + short[:25])} {around}"), (2, f"{around} {' '.join(added)} {around}"),
+            (3, " ".join(short[25:] + short[:25])), (4, f"{around} {' '.join(short[30:] + short[:15])}"), (5, around)]
+    found = decontaminate.find(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = set(plain(docs, items))
+    assert {1, 2, 3} <= {doc_id for doc_id, _, _ in expected}
+    assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in found} == expected

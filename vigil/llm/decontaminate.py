@@ -4,9 +4,9 @@ A document is contaminated if a stretch of it, as long as a benchmark item, is
 the item or a near copy: their word shingles, each weighted by how often it
 occurs, have a Jaccard similarity of at least ``SIMILARITY``.
 
-Documents are read as windows the size of an item. Only windows that have one of
-the item's shingles in its place are built, as any other is beaten by one that
-does. Equal windows, which popular passages make by the thousand, count once.
+Documents are read as windows the size of an item. Built are all windows that
+have enough shingles of items of that size to reach this similarity, in whatever
+order. Equal windows, which popular passages make by the thousand, count once.
 Each gets a SimHash fingerprint, and an index of fingerprint blocks finds the
 items of that size within ``RADIUS`` bits: with one block more than bits may
 differ, some block must be equal. The exact similarity then decides.
@@ -33,8 +33,8 @@ SIMILARITY = 0.8
 #: Bits in which fingerprints may differ. At a similarity of 0.8 they differ in
 #: about ten of 64, and in more than this once in several thousand pairs.
 RADIUS = 20
-#: Benchmark shingles that are broadcast at most (24 bytes each); beyond that
-#: the documents' shingles are shuffled to them.
+#: Benchmark shingles, or keys of texts with hits, that are broadcast at most (24
+#: bytes each); beyond that the documents are shuffled to them.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -82,21 +82,43 @@ def _items(benchmark: DataFrame) -> DataFrame:
             .select(F.xxhash64("shingles").alias("item"), "item_ids", "shingles", F.size("shingles").alias("size")))
 
 
+def _starts(hit: Column, length: Column) -> Column:
+    """Where the windows start that have enough hits for ``SIMILARITY``, in a text
+    of ``length`` shingles. ``hit`` has the windows' ``size`` and the sorted
+    ``places`` of the hits."""
+    places, size = hit["places"], hit["size"]
+
+    def enough(start: Column, i: Column) -> Column:
+        both = size + F.least(size, length - start)
+        needed = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-6).cast("int")
+        return F.get(places, i + needed - 1) < start + size
+
+    def from_hit(at: Column, i: Column) -> Column:
+        """Starts of windows whose first hit is this one."""
+        first = F.greatest(F.coalesce(F.get(places, i - 1) + 1, F.lit(0)), at - size + 1)
+        return F.filter(F.sequence(first, at), lambda start: enough(start, i))
+
+    return F.flatten(F.transform(places, from_hit))
+
+
 def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, text_key, start, size, window``: the shingles of each window
-    that has a shingle of an item of that size in its place."""
-    places = items.select(F.posexplode("shingles").alias("place", "shingle"), "size").distinct()
-    places = scratch(places, "places")
-    if places.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
+    that may be similar to an item of that size."""
+    known = scratch(items.select(F.explode("shingles").alias("shingle"), "size").distinct(), "item-shingles")
+    if known.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known)
     whole = docs.select("doc_id", "text").where("text is not null")
     each = whole.select(_text_key().alias("text_key"), F.posexplode(_shingles(F.col("text"))).alias("at", "shingle"))
-    start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
-    found = each.join(places, "shingle").select("text_key", start.alias("start"), "size").distinct()
-    found = scratch(found.groupBy("text_key").agg(F.collect_list(F.struct("start", "size")).alias("starts")), "places-found")
-    cut = whole.withColumn("text_key", _text_key()).join(found, "text_key").select(
-        "doc_id", "text_key", F.inline(let(_shingles(F.col("text")), lambda own: F.transform("starts", lambda w: F.struct(
-            w["start"].alias("start"), w["size"].alias("size"), F.slice(own, w["start"] + 1, w["size"]).alias("shingles"))))))
+    hits = each.join(known, "shingle").select("text_key", "at", "size").distinct().groupBy("text_key", "size").agg(
+        F.sort_array(F.collect_list("at")).alias("places")).where(F.size("places") >= F.col("size") * SIMILARITY - 1e-6)
+    hits = scratch(hits.groupBy("text_key").agg(F.collect_list(F.struct("size", "places")).alias("hits")), "hits")
+    whole = whole.withColumn("text_key", _text_key())
+    if hits.count() <= BROADCAST_ROWS:  # so that no other text is shuffled
+        whole = whole.join(F.broadcast(hits.select("text_key")), "text_key", "left_semi")
+    cut = whole.join(hits, "text_key").select(
+        "doc_id", "text_key", F.inline(let(_shingles(F.col("text")), lambda own: F.flatten(F.transform("hits", lambda hit: F.transform(
+            _starts(hit, F.size(own)), lambda start: F.struct(
+                start.alias("start"), hit["size"].alias("size"), F.slice(own, start + 1, hit["size"]).alias("shingles"))))))))
     return cut.withColumn("window", F.xxhash64("shingles", "size"))
 
 
