@@ -6,6 +6,17 @@ from corpus import ODD, documents
 from vigil.llm import licenses
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so"""
+BSD = "Redistribution and use in source and binary forms, with or without\n * modification,"
+CONDITIONS = """are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+NO_ENDORSEMENT = "Neither the name of the holder nor the names of its contributors may be used to endorse or promote products"
+ISC = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
 TEXTS = {
     100: ("Under the MIT-License, under  the mit license", "mit"),
     101: ("CC-BY-NC 4.0 and cc by nc. cc by", "cc-by-nc"),
@@ -16,6 +27,21 @@ TEXTS = {
     106: ("the BSD license and a Creative Commons Attribution-ShareAlike 4.0 license", "bsd,cc-by-sa"),
     107: ("a license to kill, an apache helicopter", ""),
     108: ("under the mit license " * 400, "mit"),
+    109: ("Licensed under GPLv2", "gpl-2"),
+    110: ("Licensed under LGPLv2.1.", "lgpl-2.1"),
+    111: ("released under LGPLv2+ or GPLv3", "lgpl-2"),
+    112: (f"{MIT}, subject to the following conditions: The above", "mit"),
+    113: (f'{MIT}.\n\nTHE SOFTWARE IS PROVIDED "AS IS"', "mit-0"),
+    114: (f"{BSD} are permitted", "bsd"),
+    115: (f'{BSD} {CONDITIONS}\n\nTHIS SOFTWARE IS PROVIDED BY', "bsd-2-clause"),
+    116: (f"{BSD} {CONDITIONS}\n3. {NO_ENDORSEMENT}", "bsd-3-clause"),
+    117: (f"{BSD} {CONDITIONS}\n3. All advertising materials mentioning features or use\n4. {NO_ENDORSEMENT}", "bsd-4-clause"),
+    118: (f"{ISC}, provided that the above copyright notice", "isc"),
+    119: (f'{ISC}.\n\nTHE SOFTWARE IS PROVIDED "AS IS"', "0bsd"),
+    120: ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications", "zlib"),
+    121: ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    122: ("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1", "lgpl-2.1"),
+    123: ("with permission to use the hall; redistribution and use of chairs", ""),
 }
 
 

@@ -1,7 +1,8 @@
 """License detection by ordered signature rules.
 
 A rule is a regular expression over the words of a text, with a label, a
-priority and a keyword. Texts that name no license at all are left after one
+priority and keywords. Rules know the ways to refer to a license by name, and the
+wording of the common license texts. Texts that have neither are left after one
 cheap scan; in the others a rule runs only if its keyword occurs. Detections
 can overlap ("the GPL" inside "the GPL, version 3"): one that lies within
 another of at least its priority is dropped.
@@ -43,23 +44,24 @@ NAMES = {
     "mit": "mit|expat",
     "mit-0": "mit no attribution|mit 0",
     "apache-1.1": "apache( software)?( license)?( version)? 1 1",
-    "apache-2": "apache( software)?( license)?( version)? 2( 0)?",
+    "apache-2": "apache( software)?( license)?( version)? v?2( 0)?|(apache2|apachev2)( 0)?",
     "apache": "apache( software)?",
     "bsd-2-clause": "(simplified|freebsd|2 clause) bsd|bsd 2 clause",
     "bsd-3-clause": "(new|modified|revised|3 clause) bsd|bsd 3 clause",
     "bsd-4-clause": "(original|4 clause) bsd|bsd 4 clause",
     "0bsd": "zero clause bsd|0bsd",
     "bsd": "bsd",
-    "gpl-2": "(gnu )?(gpl|general public license)( version)? v?2( 0)?",
-    "gpl-3": "(gnu )?(gpl|general public license)( version)? v?3( 0)?|gplv3",
+    "gpl-2": "(gnu )?(gpl|general public license)( version)? v?2( 0)?|(gplv2|gpl2)( 0)?",
+    "gpl-3": "(gnu )?(gpl|general public license)( version)? v?3( 0)?|(gplv3|gpl3)( 0)?",
     "gpl": "gnu general public|(gnu )?gpl",
-    "lgpl-2.1": "(gnu )?(lgpl|lesser general public license)( version)? v?2 1",
-    "lgpl-3": "(gnu )?(lgpl|lesser general public license)( version)? v?3( 0)?|lgplv3",
+    "lgpl-2": "(gnu )?(lgpl|library general public license)( version)? v?2( 0)?|(lgplv2|lgpl2)( 0)?",
+    "lgpl-2.1": "(gnu )?(lgpl|lesser general public license)( version)? v?2 1|(lgplv2|lgpl2) 1|lgplv21|lgpl21",
+    "lgpl-3": "(gnu )?(lgpl|lesser general public license)( version)? v?3( 0)?|(lgplv3|lgpl3)( 0)?",
     "lgpl": "gnu (lesser|library) general public|(gnu )?lgpl",
-    "agpl-3": "(gnu )?(agpl|affero general public license)( version)? v?3( 0)?|agplv3",
+    "agpl-3": "(gnu )?(agpl|affero general public license)( version)? v?3( 0)?|(agplv3|agpl3)( 0)?",
     "agpl": "gnu affero general public|(gnu )?agpl",
     "mpl-1.1": "(mozilla public license|mpl)( version)? 1 1",
-    "mpl-2": "(mozilla public license|mpl)( version)? 2( 0)?",
+    "mpl-2": "(mozilla public license|mpl)( version)?( v)? v?2( 0)?|(mplv2|mpl2)( 0)?",
     "mpl": "mozilla public|mpl",
     "epl-1": "(eclipse public license|epl)( version)? v?1( 0)?",
     "epl-2": "(eclipse public license|epl)( version)? v?2( 0)?",
@@ -92,9 +94,11 @@ NAMES = {
 }
 
 #: Words of which each license name has at least one.
-KEYWORDS = """0bsd affero agpl agplv3 apache artistic attribution boost bsd bsl busl business cc cc0 cddl common commons database
-    eclipse elastic epl eupl european expat fuck general gpl gplv3 isc lgpl lgplv3 library microsoft mit mozilla mpl ms odbl ofl
-    open openssl postgresql psf python server sspl unlicense wtfpl zlib""".split()
+KEYWORDS = """0bsd affero agpl agpl3 agplv3 apache apache2 apachev2 artistic attribution boost bsd bsl busl business cc cc0 cddl common commons database
+    eclipse elastic epl eupl european expat fuck general gpl gpl2 gpl3 gplv2 gplv3 isc lgpl lgpl2 lgpl21 lgpl3 lgplv2
+    lgplv21 lgplv3 library microsoft mit mozilla mpl mpl2 mplv2 ms odbl ofl
+    open openssl postgresql psf python server sspl unlicense wtfpl zlib
+    hereby redistribution granted unencumbered verbatim reproduction package deed""".split()
 
 #: How texts refer to a license: a pattern around the name, and its priority,
 #: which is also the score in tenths.
@@ -106,11 +110,55 @@ REFERENCES = (
     (r"(NAME) licen[cs]ed?", 5),
     (r"(see|read) (the )?(NAME) (for|in) (the )?licen[cs]e", 4),
 )
+MIT_TEXT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+BSD_TEXT = "redistribution and use in source and binary forms with or without modification"
+ISC_TEXT = "permission to use copy modify( and)?( or)? distribute this software for any purpose with or without fee is hereby granted"
+PUBLISHED = "general public license as published by the free software foundation( either)? version"
+
+
+def later(words: str, most: int = 140) -> str:
+    """A condition: these words follow, after ``most`` others at most."""
+    return rf"(?=( \S++){{0,{most}}}? {words}\b)"
+
+
+#: Wording of license texts and notices: label, priority and pattern. Texts that
+#: begin alike are told apart by what follows, and the surest rule counts.
+WORDINGS = (
+    ("mit", 8, MIT_TEXT),
+    ("mit-0", 9, MIT_TEXT + later("furnished to do so the software is provided")),
+    ("bsd", 6, BSD_TEXT),
+    ("bsd-2-clause", 7, BSD_TEXT + later("provided with the distribution this software is provided")),
+    ("bsd-3-clause", 8, BSD_TEXT + later("to endorse or promote products")),
+    ("bsd-4-clause", 9, BSD_TEXT + later("all advertising materials mentioning features")),
+    ("apache-1.1", 10, BSD_TEXT + later("developed by the apache software foundation")),
+    ("openssl", 10, BSD_TEXT + later("developed by the openssl project")),
+    ("isc", 8, ISC_TEXT),
+    ("0bsd", 9, ISC_TEXT + later("the software is provided", 0)),
+    ("apache-2", 8, "terms and conditions for use reproduction and distribution"),
+    ("gpl-2", 9, f"gnu general public license version 2 june 1991|gnu {PUBLISHED} 2"),
+    ("gpl-3", 9, f"gnu general public license version 3 29 june 2007|gnu {PUBLISHED} 3"),
+    ("lgpl-2", 9, f"gnu library general public license version 2 june 1991|gnu (library|lesser) {PUBLISHED} 2"),
+    ("lgpl-2.1", 9, f"gnu lesser general public license version 2 1 february 1999|gnu lesser {PUBLISHED} 2 1"),
+    ("lgpl-3", 9, f"gnu lesser general public license version 3 29 june 2007|gnu lesser {PUBLISHED} 3"),
+    ("agpl-3", 9, f"gnu affero general public license version 3 19 november 2007|gnu affero {PUBLISHED} 3"),
+    ("mpl-1.1", 9, "subject to the mozilla public license version 1 1"),
+    ("mpl-2", 9, "subject to the terms of the mozilla public license v 2 0"),
+    ("zlib", 8, "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("boost", 8, "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("unlicense", 8, "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", 8, "copy and distribute verbatim or modified copies of this license document"),
+    ("artistic", 8, "state the conditions under which a package may be copied"),
+    ("postgresql", 8, "this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("sil-ofl", 8, "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("cc0", 8, "associated a work with this deed has dedicated the work to the public domain"),
+)
 #: Words of the longest detection.
 LONGEST = 24
 
 #: A text without any of these has no match of any rule or phrase.
-GATE = rf"(?i)licen[cs]e|(released|distributed|published|available|provided)[{BETWEEN}]+under|cc[{BETWEEN}]+by"
+GATE = (rf"(?i)licen[cs]e|(released|distributed|published|available|provided)[{BETWEEN}]+under|cc[{BETWEEN}]+by"
+        rf"|permission[{BETWEEN}]+(is|to)[{BETWEEN}]|redistribution[{BETWEEN}]+and|reproduction[{BETWEEN}]+and"
+        rf"|unencumbered|state[{BETWEEN}]+the[{BETWEEN}]+conditions|this[{BETWEEN}]+deed")
 
 
 class Rule(NamedTuple):
@@ -127,10 +175,13 @@ def over_words(pattern: str) -> str:
 
 
 def rules() -> list[Rule]:
-    """All rules, in order: each way to refer to each license."""
-    return [Rule(label, priority, [word for word in KEYWORDS if re.search(rf"\b{word}\b", names)],
-                 over_words(reference.replace("NAME", names)))
-            for reference, priority in REFERENCES for label, names in NAMES.items()]
+    """All rules, in order: each way to refer to each license, then wordings."""
+    def keywords(pattern: str) -> list[str]:
+        return [word for word in KEYWORDS if re.search(rf"\b{word}\b", pattern)]
+
+    named = [Rule(label, priority, keywords(names), over_words(reference.replace("NAME", names)))
+             for reference, priority in REFERENCES for label, names in NAMES.items()]
+    return named + [Rule(label, priority, keywords(pattern), over_words(pattern)) for label, priority, pattern in WORDINGS]
 
 
 def _numbered(words: Column) -> Column:
