@@ -45,6 +45,16 @@ def test_labelers_outvoted_and_trusted(spark):
     assert not any(found[i] for i, _ in sham)
 
 
+def test_names_after_a_cue(spark):
+    """Names that no list has are found by the words before them. All made up."""
+    names = ["Daniel Meyer", "Aylin Öztürk", "Sean O'Brien", "Anne-Sophie McDonald", "James Hill"]
+    texts = [f"{cue}{name} and more" for name in names for cue in ("My name is ", "ask Dr. ", "Kind regards,\n\n")]
+    texts += ["We saw Grand Canyon and forms Daniel Meyer", "the James Hill case"]
+    masked = {r.doc_id: r.text for r in pii.mask(documents(spark, list(enumerate(texts)))).collect()}
+    assert [masked[i] for i in range(15)] == ["My name is [PERSON] and more", "ask Dr. [PERSON] and more", "Kind regards,\n\n[PERSON] and more"] * 5
+    assert [masked[15], masked[16]] == [texts[15], "the [PERSON] case"]
+
+
 def test_mask(spark):
     docs = documents(spark, [(1, "write to ann@x.org or 10.0.0.1!"), (1, None), (None, "é +1 (212) 555-0100 é"), (2, "clean text")], ["found", "document"])
     masked = pii.mask(docs)

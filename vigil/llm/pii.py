@@ -55,6 +55,10 @@ class Kind(NamedTuple):
 
 
 FIRST_NAMES = "James|John|Robert|Michael|David|William|Mary|Patricia|Jennifer|Linda|Elizabeth|Susan|Maria|Anna|Peter|Thomas|Laura|Sofia|Carlos|Juan|Pierre|Marie|Hans|Klaus"
+#: Words that a person's name follows.
+NAME_CUES = "mr|mrs|ms|miss|dr|prof|professor|my name is|i am|i'm|dear|contact|regards|sincerely|signed"
+#: One part of a name, such as Meyer, Müller, O'Brien, McDonald or Anne-Marie.
+NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
 
 KINDS = {
     "secret": Kind(
@@ -82,11 +86,11 @@ KINDS = {
         r"(?i)(?:call|phone|tel|mobile|cell|fax|contact|whatsapp)\W*(?:me|us|number|no|is|at|on)?\W*$",
         r"(?i)(?:isbn|order|invoice|serial|version|case)\W*(?:number|no)?\W*$"),
     "person": Kind(
-        rf"(?<![A-Za-z])(?:{FIRST_NAMES}) [A-Z][a-z]++(?![A-Za-z])",
-        r"^[A-Z][a-z]{2,} [A-Z][a-z]{2,14}$",
-        r" (?:Smith|Johnson|Williams|Brown|Jones|Garcia|Miller|Davis|Martin|Schmidt|Müller|Lopez|Dubois|Bernard)$",
-        r" (?:Street|Avenue|University|County|River|Island|Company|Day)$",
-        r"(?i)(?:mr|mrs|ms|dr|my name is|i am|dear|contact|regards|signed)\W*$",
+        rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{FIRST_NAMES}) {NAME}|(?={NAME} \p{{Lu}})(?<=(?<!\p{{L}})(?i:{NAME_CUES})[^\p{{L}}0-9]{{1,6}}){NAME} {NAME})(?!\p{{L}})",
+        r"^\p{Lu}[\p{L}'’-]{2,} \p{Lu}[\p{L}'’-]{2,20}$",
+        rf"^(?:{FIRST_NAMES}) | (?:Smith|Johnson|Williams|Brown|Jones|Garcia|Miller|Davis|Martin|Schmidt|Müller|Lopez|Dubois|Bernard)$",
+        r" (?:Street|Avenue|University|County|River|Island|Company|Day|Manager|Service|Support|Team|Madam|Department|Office)$",
+        rf"(?i)(?<!\p{{L}})(?:{NAME_CUES})[^\p{{L}}0-9]*$",
         r"(?i)(?:saint|st|fort|port|lake|mount)\W*$"),
 }
 LABELERS = ("by_shape", "by_gazetteer", "by_context")
