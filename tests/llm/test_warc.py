@@ -30,6 +30,16 @@ def test_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages(spark, PAGES).limit(0), scratch_path(spark, "warc"))).count() == 0
 
 
+def test_versions_of_a_page(spark):
+    """Only the version that repeats an earlier page is a revisit of it."""
+    a, b, c = "a" * 200, "b" * 200, "c" * 200
+    rows = [(1, "u", a), (2, "v", b), (3, "w", a), (3, "w", c), (4, "x", a), (4, "x", b)]
+    got = warc.read_archives(warc.write_archives(pages(spark, rows), scratch_path(spark, "warc"))).collect()
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in got) == sorted(
+        (page_id, hashlib.sha256(html.encode()).hexdigest(), refers_to) for (page_id, _, html), refers_to in zip(rows, [0, 0, 1, 0, 1, 2]))
+    assert [bytes(r.payload).decode() for r in got if r.page_id == 3 and r.record_type == "response"] == [c]
+
+
 def test_missing_segment_is_noticed(spark):
     records = list(warc.page_records({"page_id": 1, "url": "u", "digest": "d", "refers_to": None, "payload": LONG.encode()}))
     assert len(records) > 4

@@ -103,11 +103,12 @@ def page_records(page: dict) -> Iterator[bytes]:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload a smaller id has."""
+    """``page_id, digest, refers_to`` of the pages whose payload a smaller id
+    has. A page that was fetched twice can have other payloads besides."""
     digests = pages.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("page_id").alias("n"))
     return (digests.join(first.where("n > 1").drop("n"), "digest").where("page_id <> refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -137,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     whole = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     known = scratch(revisits(whole), "revisits")
-    return scratch(whole.join(known, "page_id", "left").mapInArrow(write, "path string"), "archives")
+    return scratch(whole.join(known, ["page_id", "digest"], "left").mapInArrow(write, "path string"), "archives")
 
 
 def read_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
