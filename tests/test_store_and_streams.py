@@ -10,8 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from helpers import AS_OF
+from vigil import jobs
 from vigil.operators import normalize, stats
-from vigil.plans import export, scans, store
+from vigil.plans import export, manifest, scans, store
 from vigil.schemas import LOGS, RAW_LOGS
 from vigil.sources.tables import read_table
 from vigil.streaming import jobs as streaming
@@ -57,9 +58,68 @@ def test_expire_logs_keeps_cutoff_and_is_idempotent(spark):
     assert store.read_store(spark, root, "logs", start="2024-01-02T02:00:00+02:00").count() == 3
 
 
-def test_write_scans_children_then_headers(spark, sf0001):
+def event(i, day, hour=12, source="s"):
+    """A made-up event."""
+    return (i, dt.datetime(2024, 1, day, hour), source, "file", "info", "t", "", "", "", "", "", "", None, [], None)
+
+
+def same_rollup(spark, root):
+    """The kept daily counts equal a fresh count of the stored events."""
+    kept, logs = store.read_rollup(spark, root), store.read_store(spark, root, "logs", dated=True)
+    fresh_count = logs.groupBy("event_date", *store.ROLLUP_KEYS).agg(
+        F.count("*").alias("events"), F.min("timestamp"), F.max("timestamp"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, fresh_count.toDF(*kept.columns).collect()))
+    assert stats.rollup_overview(kept).collect() == stats.log_overview(logs).collect()
+    assert stats.rollup_counts(kept, "source").collect() == stats.logs_by_source(logs).collect()
+
+
+def test_retention_keeps_extra_columns_and_appends_made_meanwhile(spark, monkeypatch):
+    root = fresh()
+    plain = spark.createDataFrame([event(1, 1), event(2, 2, 1), event(3, 2, 13), event(4, 9)], LOGS).drop("id")
+    store.write_logs(plain, root, AS_OF)
+    store.write_logs(plain.withColumns({"origin": F.lit("o"), "size": F.lit(7)}), root, AS_OF, ("origin", "size"))
+    write, appended = store._write, []
+
+    def write_and_append(df, where, name):
+        if name == "logs" and not appended:  # another writer comes in between
+            appended.append(True)
+            store.write_logs(plain, root, AS_OF)
+        return write(df, where, name)
+
+    monkeypatch.setattr(store, "_write", write_and_append)
+    assert store.expire_store(spark, root, "2024-01-03 12:00:00", 1) == 6
+    got = store.read_store(spark, root, "logs", ("origin", "size")).collect()
+    assert sorted((r.timestamp.day, r.timestamp.hour, r.origin or "", r.size or 0) for r in got) == sorted(
+        [(2, 13, "", 0), (9, 12, "", 0)] * 2 + [(2, 13, "o", 7), (9, 12, "o", 7)])
+    same_rollup(spark, root)
+
+
+def test_writers_at_once_lose_nothing_and_share_no_id(spark, sf0001):
+    root = fresh()
+    existing, raw = read_table(spark, sf0001, "logs"), read_table(spark, sf0001, "raw_logs")
+    store.seed_table(existing, root, "logs")
+    jobs.append_in_parallel(spark, root, raw, AS_OF, writers=5)
+    stored = store.read_store(spark, root, "logs")
+    assert stored.count() == stored.select("id").distinct().count()
+    new = [c for c in LOGS.fieldNames() if c not in ("id", "ingested_at")]
+    expected = existing.select(new).unionAll(normalize.ingest_logs(raw, AS_OF).events.select(new))
+    assert stored.select(new).exceptAll(expected).count() == 0 and expected.exceptAll(stored.select(new)).count() == 0
+    same_rollup(spark, root)
+
+
+def test_manifest_survives_many_changes_and_hides_failed_writes(spark, monkeypatch):
+    root, one = fresh(), spark.createDataFrame([event(1, 1)], LOGS)
+    monkeypatch.setattr(manifest, "FULL_EVERY", 4)
+    for _ in range(5):
+        store.seed_table(one, root, "logs")
+    store._write(one, root, "logs")  # a writer that died before its change was recorded
+    assert store.read_store(spark, root, "logs").count() == 5
+    assert manifest.read_tables(spark, root).version == 10
+
+
+def test_write_scans_appears_at_once(spark, sf0001):
     root = fresh()
-    ingest = scans.ingest_scans(read_table(spark, sf0001, "scan_reports"))
+    ingest = scans.parse_scans(read_table(spark, sf0001, "scan_reports"))
     store.write_scans(ingest, root, AS_OF)
     heads = store.read_store(spark, root, "scan_results")
     vulns = store.read_store(spark, root, "vulnerabilities")

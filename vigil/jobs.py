@@ -9,6 +9,8 @@ as their default so they run unattended; pass your own.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +147,27 @@ def scoutsuite_findings_job(spark: SparkSession, root: str) -> DataFrame:
     return findings.scoutsuite_findings(_reports(spark, root))
 
 
+def append_in_parallel(spark: SparkSession, store_root: str, raw: DataFrame, as_of, writers: int = 4) -> None:
+    """Normalise a raw feed and append it to a store with several writers at a
+    time, each on its own share of the records."""
+    share = F.pmod(F.xxhash64("origin", "payload", "received_at"), F.lit(writers))
+
+    def write(own: int) -> None:
+        store.write_logs(normalize.ingest_logs(raw.filter(share == own), as_of).events, store_root, as_of)
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(write, range(writers)))
+
+
+def log_rollup_job(spark: SparkSession, root: str, as_of: str = QUARTER_END) -> DataFrame:
+    """Daily event counts of the stored events and a new raw feed appended to
+    them, as the store keeps them."""
+    base = scratch_path(spark, "log-rollup")
+    store.seed_table(_t(spark, root, "logs"), base, "logs")
+    store.write_logs(normalize.ingest_logs(_t(spark, root, "raw_logs"), as_of).events, base, as_of)
+    return store.read_rollup(spark, base)
+
+
 # ------------------------------------------------------------- stored events
 # Example subjects of the investigation jobs.
 EXAMPLE_IP = "203.0.113.66"
@@ -522,6 +545,11 @@ def suspected_takeovers_job(spark: SparkSession, root: str) -> DataFrame:
     return posture.suspected_takeovers(_t(spark, root, "logs"))
 
 
+def unfamiliar_logins_job(spark: SparkSession, root: str) -> DataFrame:
+    """Successful logins from an address new to the actor."""
+    return posture.unfamiliar_logins(_t(spark, root, "logs"))
+
+
 def compliance_posture_job(spark: SparkSession, root: str) -> DataFrame:
     """Passing and failing posture findings per provider and framework."""
     return posture.compliance_posture(_t(spark, root, "cloud_findings"))

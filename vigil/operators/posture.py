@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.time import utc_date
+
 
 def build_gate(headers: DataFrame) -> DataFrame:
     """Per target, a verdict over the latest run of each tool.
@@ -92,6 +94,38 @@ GROUP BY s.id, s.actor, s.source_ip, s."timestamp" HAVING count(*) >= 3
 """
 
 
+def unfamiliar_logins(logs: DataFrame) -> DataFrame:
+    """Successful logins from an address that the actor, who has logged in
+    before, never logged in from: with the number of addresses known by then and
+    the time of the login before.
+
+    An address is new at its first login only, so addresses are ranked by their
+    first login, and logins never meet in pairs. The login before is looked up
+    among those of the same day, else it is the last of the latest day before;
+    so a busy actor's logins are split by day.
+    """
+    named = F.coalesce(F.col("actor") != "", F.lit(False)) & F.coalesce(F.col("source_ip") != "", F.lit(False))
+    logins = logs.filter(named & F.array_contains("tags", "successful_auth")).select("id", "actor", "source_ip", "timestamp")
+    first = logins.groupBy("actor", "source_ip").agg(F.min("timestamp").alias("timestamp")).withColumn(
+        "known_ips", F.rank().over(Window.partitionBy("actor").orderBy("timestamp")).cast("bigint") - 1).filter("known_ips > 0")
+    times = logins.select("actor", "timestamp", utc_date(F.col("timestamp")).alias("_day")).distinct()
+    same_day = Window.partitionBy("actor", "_day").orderBy("timestamp")
+    days = times.groupBy("actor", "_day").agg(F.max("timestamp").alias("_last")).withColumn(
+        "_last", F.lag("_last").over(Window.partitionBy("actor").orderBy("_day")))
+    before = times.withColumn("_before", F.lag("timestamp").over(same_day)).join(days, ["actor", "_day"])
+    return logins.join(first, ["actor", "source_ip", "timestamp"]).join(before, ["actor", "timestamp"]).select(
+        "id", "actor", "source_ip", "timestamp", "known_ips", F.coalesce("_before", "_last").alias("previous_login"))
+
+
+UNFAMILIAR_LOGINS_SQL = """
+WITH l AS (SELECT id, actor, source_ip, "timestamp" AS t FROM logs
+           WHERE actor <> '' AND source_ip <> '' AND list_contains(tags, 'successful_auth'))
+SELECT l.id, l.actor, l.source_ip, l.t AS "timestamp", count(DISTINCT e.source_ip) AS known_ips, max(e.t) AS previous_login
+FROM l JOIN l e ON e.actor = l.actor AND e.t < l.t
+GROUP BY l.id, l.actor, l.source_ip, l.t HAVING count(*) FILTER (WHERE e.source_ip = l.source_ip) = 0
+"""
+
+
 def compliance_posture(cloud: DataFrame) -> DataFrame:
     """Per provider and compliance framework: findings, those that pass and
     fail, and distinct failing checks."""

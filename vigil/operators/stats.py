@@ -250,6 +250,18 @@ FROM prof p LEFT JOIN tops t USING (source_ip)
 """
 
 
+def rollup_overview(rollup: DataFrame) -> DataFrame:
+    """``log_overview`` from the daily counts of the store."""
+    return rollup.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("total_logs"),
+                      F.min("first_event").alias("earliest"), F.max("last_event").alias("latest"))
+
+
+def rollup_counts(rollup: DataFrame, by: str) -> DataFrame:
+    """Events per ``source``, ``source_type`` or ``severity``, largest first, from
+    the daily counts of the store."""
+    return rollup.groupBy(by).agg(F.sum("events").alias("count")).orderBy(F.desc("count"), F.asc_nulls_last(by))
+
+
 def log_stats(logs: DataFrame, k: int = 10) -> DataFrame:
     """Overview, counts by source and severity, and top actors and actions.
 

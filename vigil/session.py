@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock (stored times are UTC), adaptive
 # execution for runtime coalescing and skew splitting, and ANSI-safe functions.
@@ -52,6 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read back, so that several
+    results can be taken from it while it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """The path of a new sub-folder of the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -23,19 +23,22 @@ def _bare_path(col):
     return F.regexp_replace(col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
 
 
+def with_presence(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """The manifest with ``found``: whether the file of each run is there."""
+    present = list_files(spark, folder).select(_bare_path(F.col("path")).alias("_path"), F.lit(True).alias("_found"))
+    return manifest.withColumn("_path", _bare_path(F.col("path"))).join(present, "_path", "left").withColumn(
+        "found", F.coalesce("_found", F.lit(False))).drop("_found")
+
+
 def read_scan_reports(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """The ``scan_reports`` shape for every manifest row, payload read whole
     from its file under ``folder``; adds ``found``."""
     files = read_text_files(spark, folder, whole=True).select(
         F.col("value").alias("_content"), _bare_path(F.col("path")).alias("_path"))
-    present = list_files(spark, folder).select(
-        _bare_path(F.col("path")).alias("_path"), F.lit(True).alias("found"))
-    runs = manifest.withColumn("_path", _bare_path(F.col("path")))
-    joined = runs.join(present, "_path", "left").join(files, "_path", "left")
-    found = F.coalesce(F.col("found"), F.lit(False))
-    payload = F.when(found, F.coalesce(F.col("_content"), F.lit("")))
+    joined = with_presence(spark, folder, manifest).join(files, "_path", "left")
+    payload = F.when(F.col("found"), F.coalesce(F.col("_content"), F.lit("")))
     return joined.select("scan_id", "tool", "format", "scan_type", "target", "started_at",
-                         "completed_at", payload.alias("payload"), found.alias("found"))
+                         "completed_at", payload.alias("payload"), "found")
 
 
 def read_scan_report_lines(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
