@@ -1,10 +1,11 @@
 """Strict JSON decoding.
 
 Spark's JSON readers stop after the first value and ignore trailing text, so
-``{"a":1} tail`` would pass as an object. Wrapping the text as the value of an
-envelope object with a trailing sentinel member makes any trailing text (or a
-second value) a syntax error, so one ``from_json`` call both decodes the
-payload and proves that the whole text is exactly one JSON value.
+``{"a":1} tail`` would pass as an object. The text is therefore read as the one
+element of a list, in an envelope object with a trailing sentinel member. Any
+trailing text is then a syntax error or a second element, so one ``from_json``
+call both decodes the payload and proves that the whole text is exactly one JSON
+value.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SENTINEL = "#eor"
-# Texts whose envelope may have further members: a comma after a closed list or
-# object, or before any object starts. Flat objects, the bulk, have neither.
-_MORE_MEMBERS = r'[\]}]\s*,\s*"|^[^{]*,'
+# Texts that may close the envelope's list and open another: few objects have a
+# list, then another member, then a list.
+_OTHER_LIST = r'(?s)\]\s*,\s*".*:\s*\['
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
@@ -27,11 +28,12 @@ def parse_envelope(text: Column, value_schema: str) -> Column:
     is a single JSON value; ``v`` is the value read with ``value_schema``
     (null when it is not of that shape).
     """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{_SENTINEL}":true}}'))
-    parsed = F.from_json(wrapped, f"v {value_schema}, `{_SENTINEL}` boolean", STRICT_OPTIONS)
-    # Text such as ``1,"b":2`` would add members to the envelope.
-    one = ~text.rlike(_MORE_MEMBERS) | (F.size(F.json_object_keys(wrapped)) == 2)
-    return F.struct(parsed["v"].alias("v"),
+    wrapped = F.concat(F.lit('{"v":['), text, F.lit(f'],"{_SENTINEL}":true}}'))
+    parsed = F.from_json(wrapped, f"v array<{value_schema}>, `{_SENTINEL}` boolean", STRICT_OPTIONS)
+    # The list is null if a value isn't of the shape asked for.
+    single = F.coalesce(F.array_size(parsed["v"]), F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))) == 1
+    one = single & (~text.rlike(_OTHER_LIST) | (F.size(F.json_object_keys(wrapped)) == 2))
+    return F.struct(F.get(parsed["v"], F.lit(0)).alias("v"),
                     (F.coalesce(parsed[_SENTINEL], F.lit(False)) & F.coalesce(one, F.lit(False))).alias("ok"))
 
 
