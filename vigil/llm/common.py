@@ -40,6 +40,12 @@ def scratch(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Rows that stand for much work, such as paths of files, dealt to many
+    tasks. The number is stated, or else Spark merges what looks small to it."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def open_file(path: str, mode: str = "r"):
     """Open a file of a shared store on an executor, to read or to write."""
     store, own = FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")

@@ -46,6 +46,8 @@ HIDDEN = frozenset("audio canvas datalist head iframe link meta noembed noframes
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table ul""".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+#: Elements that may stand in the head of a page; any other ends it.
+HEAD_CONTENT = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 LISTS = frozenset("ol ul menu dir".split())
 CELLS = frozenset(("td", "th"))
 SECTIONS = frozenset("tbody thead tfoot".split())
@@ -108,6 +110,8 @@ def parse(html: str) -> Element:
     opened, at = OpenElements(root), 0
     while found := MARKUP.search(html, at):
         if found.start() > at:
+            if opened[-1].tag == "head" and not html[at:found.start()].isspace():
+                opened.close({"head"})
             opened[-1].children.append(unescape(html[at:found.start()]))
         at = found.end()
         end, tag, attributes = found.groups()
@@ -128,7 +132,7 @@ def parse(html: str) -> Element:
             opened.close({"p"}, SCOPE)
         if tag in IMPLIED_ENDS:
             opened.close(*IMPLIED_ENDS[tag])
-        if tag == "body" or tag in BLOCKS and opened[-1].tag == "head":
+        if tag == "body" or opened[-1].tag == "head" and tag not in HEAD_CONTENT:
             opened.close({"head"})
         found_attributes = {}
         if attributes and not attributes.isspace():
@@ -144,6 +148,8 @@ def parse(html: str) -> Element:
             at = html.find(">", at) + 1 or len(html)
         elif tag not in VOID:
             opened.add(element)
+    if opened[-1].tag == "head":
+        opened.close({"head"})
     opened[-1].children.append(unescape(html[at:]))
     return root
 
@@ -252,7 +258,7 @@ def render(root: Element) -> str:
             continue
         tag, attributes = item.tag, item.attributes
         style = attributes.get("style", "")
-        if tag in HIDDEN or "hidden" in attributes or style and NO_DISPLAY.search(style):
+        if tag in HIDDEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes or style and NO_DISPLAY.search(style):
             continue
         if style and (visibility := VISIBILITY.search(style)):
             shown = visibility[1].lower() not in ("hidden", "collapse")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.bpe import STEP, LibraryBpe, loaded, read_vocabulary
-from vigil.llm.common import open_file, read_table, scratch, texts
+from vigil.llm.common import open_file, read_table, scratch, spread, texts
 from vigil.session import scratch_path
 
 MAGIC = b"EFTOKENS"
@@ -168,7 +168,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[own], ends[own])], pa.binary()),
                     ], ["doc_id", "start", "ids"])
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return spread(files.select("path", "start"), "path").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def token_offsets(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import open_file, read_table, scratch
+from vigil.llm.common import open_file, read_table, scratch, spread
 from vigil.session import scratch_path
 
 #: Payloads from this size on are written once.
@@ -199,7 +199,7 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every response and revisit record of the archives (column ``path``),
     with the columns of RECORD; segmented ones are put together again."""
-    files = archives.select("path").repartition("path")
+    files = spread(archives.select("path"), "path")
     segment = "origin string, number long, total long, fields string, content binary"
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
