@@ -28,6 +28,19 @@ def _write(root, rel, text, gz=False):
         fh.write(gzip.compress(data) if gz else data)
 
 
+def test_many_hidden_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    """Made-up files whose names Spark's own readers skip."""
+    for folder in range(10):
+        (tmp_path / f"f{folder}").mkdir()
+        for i in range(100):
+            (tmp_path / f"f{folder}" / f"_{i}.log").write_text(f"line {folder} {i}\n")
+    (tmp_path / "_big.log").write_text("one line\n" * 100)
+    monkeypatch.setattr(log_sources, "PACK_BYTES", 300)
+    lines = log_sources.read_text_files(spark, str(tmp_path)).select("value", F.spark_partition_id().alias("task"))
+    per_task = [r["count"] for r in lines.groupBy("task").count().collect()]
+    assert sum(per_task) == 1100 and len(per_task) == 8 and max(per_task) < 500
+
+
 def test_log_objects_filter_suffixes_at_any_depth(spark):
     root = tempfile.mkdtemp(prefix="vigil-src-")
     _write(root, "a/one.json", GENERIC + "\n\n  \n")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.normalize import SYSLOG_HEADER
+from vigil.functions.syslog import syslog_parts
 
 # Masking rules, applied in order: (pattern, placeholder).
 MASKS = [
@@ -37,8 +37,7 @@ MASKS = [
 def event_message(raw: Column, action: Column) -> Column:
     """The free-text message of a stored event."""
     line = F.get_json_object(raw, "$.raw")
-    syslog_msg = F.when(line.rlike(SYSLOG_HEADER), F.regexp_extract(line, SYSLOG_HEADER, 5))
-    return F.coalesce(syslog_msg, line, F.get_json_object(raw, "$.msg"),
+    return F.coalesce(syslog_parts(line)["message"], line, F.get_json_object(raw, "$.msg"),
                       F.get_json_object(raw, "$.message"), action, F.lit(""))
 
 
