@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from helpers import AS_OF
 from vigil import jobs
-from vigil.operators import normalize, stats
-from vigil.plans import export, manifest, scans, store
+from vigil.operators import normalize, search, stats
+from vigil.plans import export, manifest, scans, store, text_index
 from vigil.schemas import LOGS, RAW_LOGS
 from vigil.sources.tables import read_table
 from vigil.streaming import jobs as streaming
@@ -94,6 +94,38 @@ def test_retention_keeps_extra_columns_and_appends_made_meanwhile(spark, monkeyp
     same_rollup(spark, root)
 
 
+def test_text_index_skips_files_and_finds_the_same(spark, sf0001):
+    root = fresh()
+    store.seed_table(read_table(spark, sf0001, "logs"), root, "logs")
+    rare = spark.createDataFrame([event(1, 7)], LOGS).drop("id")
+    store.write_logs(rare.withColumn("actor", F.lit("Quokka-İ7")), root, AS_OF)
+    everything = store.read_store(spark, root, "logs", files=True)
+    assert text_index.index_logs(spark, root) > 50 and text_index.index_logs(spark, root) == 0
+    store.write_logs(rare.withColumn("action", F.lit("new quokka")), root, AS_OF)  # not indexed yet
+    for word in ("quokka", "uok%-i", "corvane", "fail", "ka", "", "é", "KK_-", "no such words"):
+        own = text_index.may_mention(spark, root, word)
+        assert search.search_logs(own, keyword=word).collect() == search.search_logs(
+            store.read_store(spark, root, "logs"), keyword=word).collect()
+    found = text_index.may_mention(spark, root, "QUOKKA")
+    assert len(found.inputFiles()) == 2 < everything.select("file").distinct().count()
+    assert text_index.may_mention(spark, root, "quokka", start="2024-01-08").count() == 0
+
+
+def test_long_streams_leave_few_folders(spark, monkeypatch):
+    root = fresh()
+    monkeypatch.setattr(streaming, "MERGE", 3)
+    write, want = streaming._changed_windows(root), {}
+    for trigger in range(20):  # made-up window states, two for each trigger
+        rows = [(dt.datetime(2024, 1, day), dt.datetime(2024, 1, day + 1), "192.0.2.1", None if day % 2 else "eve", trigger, dt.datetime(2024, 1, day))
+                for day in (1 + trigger % 5, 7 + trigger // 2)]
+        batch = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, source_ip string, actor string, failed_auths long, first_attempt timestamp")
+        write(batch, trigger)
+        write(batch, trigger) if trigger == 11 else None  # replayed
+        want |= {row[0]: trigger for row in rows}
+    assert {r.window_start: r.failed_auths for r in streaming.read_updated_windows(spark, root).collect()} == want
+    assert len(manifest.read_tables(spark, root).folders["windows"]) <= 6
+
+
 def test_writers_at_once_lose_nothing_and_share_no_id(spark, sf0001):
     root = fresh()
     existing, raw = read_table(spark, sf0001, "logs"), read_table(spark, sf0001, "raw_logs")
