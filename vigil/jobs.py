@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import (correlate, findings, normalize, policies, posture, reports, search,
+from vigil.operators import (correlate, exposure, findings, normalize, policies, posture, reports, search,
                              stats, templates, timeline)
 from vigil.plans import export, investigate, scans, store
 from vigil.schemas import LOGS, RAW_LOGS
@@ -545,6 +545,34 @@ def suspected_takeovers_job(spark: SparkSession, root: str) -> DataFrame:
     return posture.suspected_takeovers(_t(spark, root, "logs"))
 
 
+def finding_lifecycles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every finding of a target from first sight to fix."""
+    return exposure.finding_lifecycles(_t(spark, root, "scan_results"), _t(spark, root, "vulnerabilities"))
+
+
+def dependency_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Packages that each inventory scan adds, removes or changes."""
+    return exposure.dependency_changes(_t(spark, root, "scan_results"), _t(spark, root, "sbom_components"))
+
+
+def unreported_vulnerabilities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Vulnerable package versions in inventories that no scan of the target reports."""
+    return exposure.unreported_vulnerabilities(_t(spark, root, "sbom_components"), _t(spark, root, "vulnerabilities"), _t(spark, root, "scan_results"))
+
+
+def upgrade_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Package upgrades that resolve the findings of each target's latest scans."""
+    ingest = scans.parse_scans(_t(spark, root, "scan_reports").filter(F.col("tool").isin("grype", "trivy")))
+    return exposure.upgrade_plan(ingest.headers, ingest.findings)
+
+
+def cloud_account_risk_job(spark: SparkSession, root: str, as_of: str = QUARTER_END) -> DataFrame:
+    """Failing posture checks and sensitive activity of each cloud account."""
+    runs = _t(spark, root, "posture_reports").unionByName(_t(spark, root, "scan_reports")).filter(F.col("tool").isin("prowler", "scoutsuite"))
+    ingest, logs = scans.ingest_cloud_reports(runs), normalize.ingest_logs(_t(spark, root, "raw_logs"), as_of)
+    return exposure.cloud_account_risk(runs, ingest.findings, ingest.rejects, logs.events)
+
+
 def unfamiliar_logins_job(spark: SparkSession, root: str) -> DataFrame:
     """Successful logins from an address new to the actor."""
     return posture.unfamiliar_logins(_t(spark, root, "logs"))

@@ -307,7 +307,8 @@ def _top_per_section(rows: DataFrame, k: int, buckets: int = 256) -> DataFrame:
     rows = rows.filter(whole | F.col("key").isNotNull())
     local = rows.withColumn("_b", bucket).withColumn(
         "_lrk", F.row_number().over(Window.partitionBy("section", "_b").orderBy(*order)))
-    small = local.filter((F.col("_lrk") <= k) | F.col("section").isin("overview", "source", "severity"))
-    return small.withColumn(
-        "_rk", F.row_number().over(Window.partitionBy("section").orderBy(*order))
+    small = local.filter((F.col("_lrk") <= k) | whole)
+    # Sections that are kept whole need no rank, so their keys stay apart.
+    return small.withColumn("_b", F.when(whole, F.col("_b"))).withColumn(
+        "_rk", F.row_number().over(Window.partitionBy("section", "_b").orderBy(*order))
     ).drop("_b", "_lrk")
