@@ -83,8 +83,10 @@ def test_approx_spread_within_error(spark, sf001):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+@pytest.mark.parametrize("broadcast_rows", [100_000, 2])
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
-def test_apply_policies_equals_brute_force(spark, data_dir, table):
+def test_apply_policies_equals_brute_force(spark, data_dir, table, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(policies, "BROADCAST_POLICY_ROWS", broadcast_rows)
     root = f"{data_dir}/{table}"
     pol, vulns, scans = (_pdf(spark, root, n) for n in ("policies", "vulnerabilities", "scan_results"))
     pol = pol.sort_values("updated_at").groupby(["tool", "name"], as_index=False).last()

@@ -4,7 +4,9 @@ A policy row is one save of a tool's named settings (severities, only-fixed,
 allowed checks, skipped checks); the latest save per exact (tool, name)
 wins. Empty or null lists do not filter. The current policy set is small by
 nature, so applying it broadcasts it, but only after its row count has been
-checked against a bound; above the bound it is joined like any table.
+checked against a bound. Above the bound, policies are filed under what they ask
+for first (their checks, else their severities), and a finding meets only those
+filed under its own id and severity.
 """
 
 from __future__ import annotations
@@ -44,9 +46,26 @@ def _fixed(only_fixed: Column) -> Column:
             | (F.col("fixed_version").isNotNull() & (F.col("fixed_version") != "")))
 
 
-def _sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _entry(kind: str, value: Column, part: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), value.alias("value"), part.alias("part"))
+
+
+def _meet(found: DataFrame, current: DataFrame, parts: int) -> DataFrame:
+    """Findings with the policies of their tool that may keep them, each once.
+
+    Policies for a few severities, or for all, would share a handful of keys.
+    They are dealt over ``parts``, and findings look into each of these.
+    """
+    part = F.pmod(F.xxhash64("name"), F.lit(parts)).cast("int")
+    asks = lambda column: F.size(F.coalesce(column, F.array().cast("array<string>"))) > 0
+    filed = (F.when(asks(F.col("checks")), F.transform(F.array_distinct("checks"), lambda one: _entry("check", one, F.lit(0))))
+             .when(asks(F.col("severities")), F.transform(F.array_distinct("severities"), lambda one: _entry("severity", one, part)))
+             .otherwise(F.array(_entry("all", F.lit(""), part))))
+    every = F.sequence(F.lit(0), F.lit(parts - 1))
+    sought = F.concat(F.array(_entry("check", F.col("vuln_id"), F.lit(0))), F.transform(every, lambda i: _entry("severity", F.col("severity"), i)),
+                      F.transform(every, lambda i: _entry("all", F.lit(""), i)))
+    return found.withColumn("_key", F.explode(sought)).join(
+        current.withColumn("_filed", F.explode(filed)), (F.col("tool") == F.col("ptool")) & (F.col("_key") == F.col("_filed")))
 
 
 def apply_policies(policies: DataFrame, vulns: DataFrame, scans: DataFrame) -> DataFrame:
@@ -58,8 +77,11 @@ def apply_policies(policies: DataFrame, vulns: DataFrame, scans: DataFrame) -> D
     current = upsert_policies(policies).withColumnRenamed("tool", "ptool")
     found = vulns.join(scans.select(F.col("id").alias("_sid"), F.col("tool")),
                        F.col("scan_id") == F.col("_sid"), "inner")
-    pairs = found.join(_sized_broadcast(current, BROADCAST_POLICY_ROWS),
-                       F.col("tool") == F.col("ptool"), "inner")
+    count = current.count()
+    if count <= BROADCAST_POLICY_ROWS:
+        pairs = found.join(F.broadcast(current), F.col("tool") == F.col("ptool"), "inner")
+    else:
+        pairs = _meet(found, current, -(-count // BROADCAST_POLICY_ROWS))
     passes = (_in_list(F.col("severity"), F.col("severities")) & _fixed(F.col("only_fixed"))
               & _in_list(F.col("vuln_id"), F.col("checks"))
               & _not_skipped(F.col("vuln_id"), F.col("skip_checks")))
