@@ -21,6 +21,25 @@ _OTHER_LIST = r'(?s)\]\s*,\s*".*:\s*\['
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
+def envelope(text: Column, value_schema: str) -> Column:
+    """``text`` decoded in its envelope; see ``opened``."""
+    return F.from_json(_wrapped(text), f"v array<{value_schema}>, `{_SENTINEL}` boolean", STRICT_OPTIONS)
+
+
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit('{"v":['), text, F.lit(f'],"{_SENTINEL}":true}}'))
+
+
+def opened(parsed: Column, text: Column) -> Column:
+    """The struct ``<v, ok>`` of ``parse_envelope`` from a decoded envelope, which
+    should be a column of its own: it is looked at several times."""
+    # The list is null if a value isn't of the shape asked for.
+    single = F.coalesce(F.array_size(parsed["v"]), F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))) == 1
+    one = single & (~text.rlike(_OTHER_LIST) | (F.size(F.json_object_keys(_wrapped(text))) == 2))
+    return F.struct(F.get(parsed["v"], F.lit(0)).alias("v"),
+                    (F.coalesce(parsed[_SENTINEL], F.lit(False)) & F.coalesce(one, F.lit(False))).alias("ok"))
+
+
 def parse_envelope(text: Column, value_schema: str) -> Column:
     """Parse ``text`` as one whole JSON value.
 
@@ -28,13 +47,7 @@ def parse_envelope(text: Column, value_schema: str) -> Column:
     is a single JSON value; ``v`` is the value read with ``value_schema``
     (null when it is not of that shape).
     """
-    wrapped = F.concat(F.lit('{"v":['), text, F.lit(f'],"{_SENTINEL}":true}}'))
-    parsed = F.from_json(wrapped, f"v array<{value_schema}>, `{_SENTINEL}` boolean", STRICT_OPTIONS)
-    # The list is null if a value isn't of the shape asked for.
-    single = F.coalesce(F.array_size(parsed["v"]), F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))) == 1
-    one = single & (~text.rlike(_OTHER_LIST) | (F.size(F.json_object_keys(wrapped)) == 2))
-    return F.struct(F.get(parsed["v"], F.lit(0)).alias("v"),
-                    (F.coalesce(parsed[_SENTINEL], F.lit(False)) & F.coalesce(one, F.lit(False))).alias("ok"))
+    return F.get(F.transform(F.array(envelope(text, value_schema)), lambda parsed: opened(parsed, text)), F.lit(0))
 
 
 def has_key(text: Column, parsed_field: Column, key: str) -> Column:
