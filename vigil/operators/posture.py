@@ -6,7 +6,7 @@ reference SQL where SQL can state the answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.time import utc_date
@@ -64,24 +64,63 @@ FROM both_sides GROUP BY ALL
 
 def suspected_takeovers(logs: DataFrame, min_failures: int = 3, hours: int = 24) -> DataFrame:
     """Successful logins after at least ``min_failures`` failures of the same
-    actor within ``hours`` before them.
+    actor within ``hours`` (one or more) before them.
 
-    Events meet in an equi-join on the actor and a time bucket of that width
-    (a login looks into its own bucket and the one before), never by actor
-    alone, so an actor with years of events makes no pairs across them.
+    Logins never meet failures in pairs. A failure counts from its moment until
+    it expires ``hours`` later, and so does an address until its last failure
+    expires, so both numbers are running sums over the moments of an actor. The
+    failure that expires next is the earliest one that counts. Sums run within
+    an hour and over the totals of the hours, so a busy actor is many groups.
     """
-    width = hours * 3600 * 1_000_000
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(width))
-    named = logs.filter(F.coalesce(F.col("actor"), F.lit("")) != "")
+    width, hour = hours * 3_600_000_000, 3_600_000_000
+    at = F.unix_micros("timestamp")
+    named = logs.filter((F.col("actor") != "") & F.col("timestamp").isNotNull())
     logins = named.filter(F.array_contains("tags", "successful_auth")).select(
-        "id", "actor", "source_ip", "timestamp", F.explode(F.array(bucket, bucket - 1)).alias("_bucket"))
+        "id", "actor", "source_ip", "timestamp", at.alias("_at"))
     failures = named.filter(F.array_contains("tags", "failed_auth")).select(
-        "actor", bucket.alias("_bucket"), F.col("timestamp").alias("_at"), F.col("source_ip").alias("_ip"))
-    since = F.col("timestamp") - F.make_dt_interval(F.lit(0), F.lit(hours))
-    near = logins.join(failures, ["actor", "_bucket"]).filter((F.col("_at") < F.col("timestamp")) & (F.col("_at") >= since))
-    return near.groupBy("id", "actor", "source_ip", "timestamp").agg(
-        F.count(F.lit(1)).alias("failures"), F.count_distinct(F.when(F.col("_ip") != "", F.col("_ip"))).alias("failing_ips"),
-        F.min("_at").alias("first_failure")).filter(F.col("failures") >= min_failures)
+        "actor", "source_ip", at.alias("_at"), F.floor(at / hour).alias("_hour"))
+
+    # An address enters with a failure that no other precedes within the width,
+    # and leaves when one expires that no other follows: seen from whole hours.
+    visits = Window.partitionBy("actor", "source_ip").orderBy("_hour")
+    addresses = failures.filter(F.col("source_ip") != "").groupBy("actor", "source_ip", "_hour").agg(
+        F.min("_at").alias("_first"), F.max("_at").alias("_last")).select(
+        "actor", "_first", "_last", F.lag("_last").over(visits).alias("_before"), F.lead("_first").over(visits).alias("_after"))
+    enters = F.coalesce(F.col("_first") - F.col("_before") > width, F.lit(True)).cast("bigint")
+    leaves = F.coalesce(F.col("_after") - F.col("_last") > width, F.lit(True)).cast("bigint")
+
+    def moment(when: Column, failures: int = 0, ips: Column | None = None, expires: bool = False, login: bool = False) -> Column:
+        return F.struct(when.alias("_at"), F.lit(failures).cast("bigint").alias("_failures"),
+                        (F.lit(0).cast("bigint") if ips is None else ips).alias("_ips"),
+                        F.lit(expires).alias("_expires"), F.lit(login).alias("_login"))
+
+    moments = (failures.select("actor", F.inline(F.array(
+                   moment(F.col("_at"), failures=1), moment(F.col("_at") + width, failures=-1, expires=True))))
+               .union(addresses.select("actor", F.inline(F.array(
+                   moment(F.col("_first"), ips=enters), moment(F.col("_last") + width, ips=-leaves)))))
+               .union(logins.select("actor", F.inline(F.array(moment(F.col("_at"), login=True)))))
+               .groupBy("actor", F.floor(F.col("_at") / hour).alias("_hour"), "_at").agg(
+                   F.sum("_failures").alias("_failures"), F.sum("_ips").alias("_ips"),
+                   F.max(F.when(F.col("_expires"), F.col("_at"))).alias("_expiry"), F.bool_or("_login").alias("_login")))
+
+    def run(keys: list[str], order: str, include: int) -> list[Column]:
+        """Sums of what came before, and the next expiry from here on."""
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        onwards = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, include)
+        return [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_run") for name in ("_failures", "_ips")] + [
+            F.min("_expiry").over(onwards).alias("_expiry_run")]
+
+    totals = moments.groupBy("actor", "_hour").agg(
+        F.sum("_failures").alias("_failures"), F.sum("_ips").alias("_ips"), F.min("_expiry").alias("_expiry"))
+    earlier = totals.select("actor", "_hour", *run(["actor"], "_hour", -1)).toDF("actor", "_hour", "_f", "_i", "_e")
+    judged = moments.select("actor", "_hour", "_at", "_login", *run(["actor", "_hour"], "_at", 0)).filter("_login").join(
+        earlier, ["actor", "_hour"]).select(
+        "actor", "_at", (F.col("_failures_run") + F.col("_f")).alias("failures"),
+        (F.col("_ips_run") + F.col("_i")).alias("failing_ips"),
+        F.timestamp_micros(F.coalesce("_expiry_run", "_e") - width).alias("first_failure")).filter(
+        F.col("failures") >= min_failures)
+    return logins.join(judged, ["actor", "_at"]).select(
+        "id", "actor", "source_ip", "timestamp", "failures", "failing_ips", "first_failure")
 
 
 SUSPECTED_TAKEOVERS_SQL = """
