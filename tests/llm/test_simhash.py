@@ -46,12 +46,23 @@ def test_shards_lose_no_link(spark):
     for _ in range(3):
         flips = np.uint64(1) << rng.integers(0, 64, len(points)).astype("u8")
         points = points ^ np.where(rng.random(len(points)) < 0.6, flips, np.uint64(0))
+    points = np.r_[points, points[0] ^ (rng.integers(0, 2**16, 900, dtype="u8") << np.uint64(8))]  # a crowded corner
     prints = spark.createDataFrame([(i, int(x)) for i, x in enumerate(points.view("i8"))], "doc_id long, fingerprint long")
     got = {r.fingerprint: r.component_id for r in simhash.group(prints, size=100).collect()}
     first = plain_groups(points)
     assert all(got[int(x)] == first[i] for i, x in enumerate(points.view("i8")))
 
 
+def test_shards_stay_small(spark):
+    rng = np.random.default_rng(2)
+    free = rng.integers(0, 2**64, 60_000, dtype="u8")
+    crowd = free[:20_000] & np.uint64(0xFFFFFFFF00000) | np.uint64(7)  # all have their upper and lower bits in common
+    prints = spark.createDataFrame([(int(x),) for x in np.unique(np.r_[free, crowd]).view("i8")], "fingerprint long")
+    dealt = simhash.shards(prints, size=500)
+    assert dealt.groupBy("shard").count().agg({"count": "max"}).first()[0] <= 4 * 500
+    assert dealt.select("fingerprint").distinct().count() == prints.count()
+
+
 def test_keep_first(spark):
     text = prose(3, 50)
     docs = documents(spark, [(3, text), (1, text), (1, text), (1, prose(4, 50)), (None, text), (None, prose(5, 50))], ["row", "document"])

@@ -5,13 +5,13 @@ linked if their fingerprints differ in at most ``distance`` bits, and linked
 documents form groups.
 
 Links are found among distinct fingerprints, so a group of copies counts once.
-A vantage-point tree cuts them up: each level measures the Hamming distance to
-one vantage point and parts the fingerprints at the median. By the triangle
-inequality two linked fingerprints lie at most ``distance`` apart there, so
-sending those just outside the median to both sides keeps every linked pair
-together in some shard. Shards go on cutting with vantage points of their own
-and compare what is left pair by pair. They return one link from each
-fingerprint to the smallest one of its group in the shard, never all pairs.
+They are dealt to shards by parts of their bits, so that every linked pair meets
+in some shard. There a vantage-point tree cuts them up: each node measures the
+Hamming distance to one vantage point and parts its fingerprints at the median.
+By the triangle inequality two linked fingerprints lie at most ``distance`` apart
+there, so those just outside the median go to both sides. Leaves are compared
+pair by pair. A shard returns one link from each fingerprint to the smallest one
+of its group, never all pairs.
 
 Defined cases: a null text is empty; texts without words have fingerprint zero
 and are linked like any other; repeated rows form a group; an empty table gives
@@ -23,10 +23,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -34,8 +35,12 @@ from vigil.llm.common import read_table, scratch, texts
 
 SHINGLE = 3
 DISTANCE = 2
-#: Fingerprints that a shard should get; more levels are added beyond that.
+#: Fingerprints that a shard should get.
 SHARD = 8_192
+#: Shards beyond this many times their size are dealt again, by other bits.
+CROWDED = 4
+#: Ways to part the bits.
+LEVELS = 3
 #: Fingerprints that are compared pair by pair.
 LEAF = 256
 #: Shingle hashes whose bits are counted at a time.
@@ -78,34 +83,39 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, numbered: bool = False
     return texts(docs, *own).mapInArrow(run, schema)
 
 
-def _bits_apart(point: Column, vantage: int) -> Column:
-    return F.bit_count(point.bitwiseXOR(F.lit(vantage).cast("long")))
-
-
-def _deeper(keys: Column, sides: Column) -> Column:
-    """The children of the nodes ``keys`` on the given sides."""
-    return F.flatten(F.transform(keys, lambda key: F.transform(sides, lambda side: key * 2 + side)))
+def _deal(points: DataFrame, distance: int, size: int, level: int) -> DataFrame:
+    """A copy of each fingerprint for each of its parts, in the part's shard.
+    Levels part the bits in different ways: neighbours together, then every n-th
+    bit, then runs of four."""
+    parts = distance + 1
+    run = (-(-64 // parts), 1, 4)[level]
+    masks = [sum(1 << bit for bit in range(64) if bit // run % parts == part) for part in range(parts)]
+    count = points.count()
+    number = math.ceil(count * parts / size) if count > size else 1
+    keys = [F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit((mask ^ 1 << 63) - (1 << 63)).cast("long")), F.lit(part)),
+                   F.lit(number)) * LEVELS + level for part, mask in enumerate(masks)]
+    return points.select(F.explode(F.array_distinct(F.array(*keys))).alias("shard"), "fingerprint")
 
 
 def shards(points: DataFrame, distance: int = DISTANCE, size: int = SHARD) -> DataFrame:
-    """Deal distinct fingerprints to shards: ``shard, fingerprint``, with those
-    near a boundary in several. Any two within ``distance`` share a shard.
+    """Deal distinct fingerprints to shards: ``shard, fingerprint``. Any two
+    within ``distance`` share a shard.
 
-    A level has one vantage point for all its nodes, so the tree is a handful
-    of numbers whatever the corpus. Its medians cover all fingerprints.
+    With one part more than bits may differ, two linked fingerprints have some
+    part in common. So each is copied ``distance + 1`` times, however large the
+    corpus. Where so many share a part that a shard grows far beyond ``size``,
+    its fingerprints are dealt again by other parts.
     """
-    levels = max(0, math.ceil(math.log2(max(points.count(), 1) / size)))
-    keys = F.array(F.lit(0).cast("long"))
-    if levels:
-        vantages = [row[0] for row in points.orderBy(F.xxhash64("fingerprint")).limit(levels).collect()]
-        medians = points.agg(*[F.percentile_approx(_bits_apart(F.col("fingerprint"), v), 0.5)
-                               for v in vantages]).first()
-        for vantage, median in zip(vantages, medians):
-            apart = _bits_apart(F.col("fingerprint"), vantage)
-            sides = (F.when(apart <= median, F.array(F.lit(0))).when(apart > median + distance, F.array(F.lit(1)))
-                     .otherwise(F.array(F.lit(0), F.lit(1))))
-            keys = _deeper(keys, sides)
-    return points.select(F.explode(keys).alias("shard"), "fingerprint")
+    dealt, points = [], points.select("fingerprint")
+    for level in range(LEVELS):
+        dealt.append(_deal(points, distance, size, level))
+        if level < LEVELS - 1:
+            crowded = scratch(dealt[-1].groupBy("shard").count().where(F.col("count") > CROWDED * size).select("shard"), "crowded")
+            if crowded.isEmpty():
+                break
+            points = scratch(dealt[-1].join(crowded, "shard", "left_semi").select("fingerprint").distinct(), "dealt-again")
+            dealt[-1] = dealt[-1].join(crowded, "shard", "left_anti")
+    return reduce(DataFrame.union, dealt)
 
 
 class Groups:
