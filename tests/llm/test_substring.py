@@ -32,3 +32,17 @@ def test_repeated_passages(spark, block_bytes):
 
 def test_no_documents(spark):
     assert substring.remove_repeated(documents(spark, ODD).limit(0)).count() == 0
+
+
+def test_blocks_are_cut_by_bytes(spark):
+    """Long texts side by side don't end up in one block."""
+    rows = [(i, "x" * (5000 if 300 <= i < 330 else 50)) for i in range(600)] + [(301, "y")] * 3 + [(None, "z" * 900)]
+    dealt, _ = substring.blocks(documents(spark, rows), 6000)
+    own = dealt.where("doc_id is not null").selectExpr("block", "doc_id", "length(text) as n").collect()
+    sizes = {}
+    for row in own:
+        sizes[row.block] = sizes.get(row.block, 0) + row.n
+    assert max(sizes.values()) <= 6000 + 5003 and len(sizes) < 60
+    by_id = sorted((row.doc_id, row.block) for row in own)
+    assert [block for _, block in by_id] == sorted(block for _, block in by_id)
+    assert len({block for doc_id, block in by_id if doc_id == 301}) == 1

@@ -26,7 +26,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -35,6 +35,8 @@ from vigil.llm.common import read_table, texts
 WINDOW = 13
 #: Bytes of text in a block, which one task holds in memory.
 BLOCK_BYTES = 16 << 20
+#: Blocks whose bytes are summed up in one go.
+RANGE_BLOCKS = 64
 #: Multiplier of the rolling hash.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,17 +92,37 @@ def spans(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.r_[0, breaks + 1]].tolist(), (starts[np.r_[breaks, len(starts) - 1]] + window).tolist()))
 
 
+def _ranges(docs: DataFrame, column: str, starts: list[float]) -> DataFrame:
+    """Adds ``column``: which of the ranges that begin at ``starts`` the ``doc_id`` is in."""
+    splits = [-math.inf, *sorted(set(map(float, starts))), math.inf]
+    if len(splits) == 2:
+        return docs.withColumn(column, F.when(F.col("doc_id").isNotNull(), F.lit(0.0)))
+    return Bucketizer(splits=splits, inputCol="doc_id", outputCol=column).transform(docs)
+
+
 def blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The documents with their ``block``, ascending with ``doc_id``, and the
-    number of blocks. Documents without id are spread over blocks below 0."""
+    number of blocks. Documents without id are spread over blocks below 0.
+
+    A block ends where its texts reach ``block_bytes``, so it exceeds them by its
+    last document at most. Bytes are summed within ranges of about
+    ``RANGE_BLOCKS`` blocks, side by side.
+    """
     whole = texts(docs)
-    count = math.ceil((whole.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    shares = [i / count for i in range(1, count)] or [0.5]
-    cuts = whole.agg(F.percentile_approx("doc_id", shares, 100 * count)).first()[0] or [0]
-    by_id = Bucketizer(splits=[-math.inf, *sorted(set(map(float, cuts))), math.inf], inputCol="doc_id", outputCol="by_id")
+    sizes = whole.select("doc_id", F.octet_length("text").cast("long").alias("bytes"))
+    count = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / block_bytes)
+    starts: list[float] = []
+    if count > 1:
+        ranges = math.ceil(count / RANGE_BLOCKS)
+        shares = [i / ranges for i in range(1, ranges)] or [0.0]
+        known = sizes.where("doc_id is not null")
+        wide = known.agg(F.percentile_approx("doc_id", shares, max(1000, 10 * ranges))).first()[0] or []
+        before = F.sum("bytes").over(Window.partitionBy("range").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1))
+        cut = _ranges(known, "range", wide).select("range", "doc_id", F.floor(F.coalesce(before, F.lit(0)) / block_bytes).alias("nth"))
+        starts = [row[0] for row in cut.groupBy("range", "nth").agg(F.min("doc_id")).select("min(doc_id)").collect()]
     loose = -1 - F.pmod(F.xxhash64("text"), F.lit(count))
-    dealt = by_id.transform(whole).select(F.coalesce(F.col("by_id").cast("long"), loose).alias("block"), "doc_id", "text")
-    return dealt, count
+    return _ranges(whole, "by_id", starts).select(
+        F.coalesce(F.col("by_id").cast("long"), loose).alias("block"), "doc_id", "text"), count
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
