@@ -254,8 +254,8 @@ def find(docs: DataFrame) -> DataFrame:
 def mask(docs: DataFrame) -> DataFrame:
     """The documents with each span of personal data replaced by its kind, as
     in ``[EMAIL]``. All other columns stay as they are."""
-    classifier = _trained(_labeled(docs))
-    whole = _labeled(docs.select("doc_id", "text", F.struct("*").alias("document")), "document")
+    whole = scratch(_labeled(docs.select("doc_id", "text", F.struct("*").alias("document")), "document"), "labeled")
+    classifier = _trained(whole)
     text = F.col("document.text")
 
     def masked(spans: Column) -> Column:
