@@ -188,6 +188,22 @@ def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, sf0001):
     assert got.select(*cols).exceptAll(batch.select(*cols)).count() == 0
 
 
+def test_streams_read_a_table_of_several_files(spark, tmp_path):
+    """Records made up for the test, in folders named like the tables."""
+    raw = spark.range(40).select(
+        F.col("id").alias("record_key"), F.lit('{"user": "bob", "event": "login"}').alias("payload"),
+        F.lit(None).cast("string").alias("source_hint"), F.lit("app").alias("origin"),
+        F.lit("2024-03-01 00:00:00").cast("timestamp").alias("received_at"))
+    raw.repartition(4).write.parquet(str(tmp_path / "raw_logs.parquet"))
+    got = jobs.stream_ingest_job(spark, str(tmp_path))
+    assert sorted((r["record_key"], r["actor"]) for r in got.collect()) == [(i, "bob") for i in range(40)]
+    logs = spark.createDataFrame([(i, "api", "low") for i in range(40)], "id long, source string, severity string")
+    logs.withColumns({f.name: F.lit(None).cast(f.dataType) for f in LOGS if f.name not in logs.columns}).repartition(
+        4).write.parquet(str(tmp_path / "logs.parquet"))
+    counts = jobs.stream_log_counts_job(spark, str(tmp_path)).select("source", "severity", "count").collect()
+    assert list(map(tuple, counts)) == [("api", "low", 40)]
+
+
 def test_stream_counts_and_windows_equal_batch(spark, sf0001):
     base = fresh()
     logs_stream = streaming.read_table_stream(spark, sf0001, "logs.parquet", LOGS)
