@@ -41,6 +41,32 @@ def test_many_hidden_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
     assert sum(per_task) == 1100 and len(per_task) == 8 and max(per_task) < 500
 
 
+def test_lines_of_one_gzip_file_are_dealt_to_many_tasks(spark, tmp_path):
+    _write(str(tmp_path), "long.log.gz", "".join(f"line {i}\n" for i in range(1000)), gz=True)
+    lines = log_sources.read_text_files(spark, str(tmp_path)).select("value", F.spark_partition_id().alias("task"))
+    assert sorted(r["value"] for r in lines.collect()) == sorted(f"line {i}" for i in range(1000))
+    per_task = [r["count"] for r in lines.groupBy("task").count().collect()]
+    assert len(per_task) == 8 and max(per_task) < 250
+
+
+def test_small_and_large_files_read_alike(spark, tmp_path, monkeypatch):
+    """Made-up bytes and names: a byte order mark, every line end, bytes that are
+    no UTF-8, and characters that patterns use."""
+    for name in ("a b%20+.log", "x[1]{y}*.log", "plain.log"):
+        (tmp_path / name).write_bytes(b"\xef\xbb\xbfone\r\ntwo\rthree\n\n\xff\xfe\x0cfour\xc2\x85\nlast")
+    (tmp_path / "empty.log").write_bytes(b"")
+
+    def read(suffixes=()):
+        lines = log_sources.read_text_files(spark, str(tmp_path), suffixes)
+        return sorted((r["name"], r["bytes"]) for r in lines.select(
+            F.regexp_extract("path", "[^/]*$", 0).alias("name"), F.hex(F.col("value").cast("binary")).alias("bytes")).collect())
+
+    small = read()
+    monkeypatch.setattr(log_sources, "PACK_BYTES", 10)
+    assert len(small) == 18 and small == read() == read((".log",))
+    assert small[0][1] == "" and ("plain.log", b"one".hex().upper()) in small
+
+
 def test_log_objects_filter_suffixes_at_any_depth(spark):
     root = tempfile.mkdtemp(prefix="vigil-src-")
     _write(root, "a/one.json", GENERIC + "\n\n  \n")
