@@ -49,6 +49,26 @@ def test_lines_of_one_gzip_file_are_dealt_to_many_tasks(spark, tmp_path):
     assert len(per_task) == 8 and max(per_task) < 250
 
 
+def test_lines_stay_where_they_are_read_but_those_of_a_long_file(spark, tmp_path, monkeypatch):
+    """Made-up files: many short ones, and a gzip file with most of the lines."""
+    short = {f"f{i}.log": [f"line {i} {j}" for j in range(5)] for i in range(40)}
+    long = [f"line {i * i}" for i in range(1000)]
+    for name, own in short.items():
+        _write(str(tmp_path), name, "\n".join(own))
+    monkeypatch.setattr(log_sources, "PACK_BYTES", 300)
+
+    def tasks():
+        lines = log_sources.read_text_files(spark, str(tmp_path)).select(
+            F.regexp_extract("path", "[^/]*$", 0).alias("name"), "value", F.spark_partition_id().alias("task"))
+        return {r["name"]: (sorted(r["lines"]), r["tasks"]) for r in lines.groupBy("name").agg(
+            F.collect_list("value").alias("lines"), F.count_distinct("task").alias("tasks")).collect()}
+
+    expected = {name: (sorted(own), 1) for name, own in short.items()}
+    assert tasks() == expected
+    _write(str(tmp_path), "long.log.gz", "\n".join(long), gz=True)
+    assert tasks() == expected | {"long.log.gz": (sorted(long), 8)}
+
+
 def test_small_and_large_files_read_alike(spark, tmp_path, monkeypatch):
     """Made-up bytes and names: a byte order mark, every line end, bytes that are
     no UTF-8, and characters that patterns use."""
