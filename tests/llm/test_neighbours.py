@@ -70,3 +70,9 @@ def test_empty_tables(spark):
     assert neighbours.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
     assert neighbours.nearest_vectors(vectors, vectors.limit(0)).count() == 0
     assert neighbours.nearest_vectors(vectors, vectors).count() == 0
+
+
+def test_each_task_drops_far_neighbours_before_the_shuffle(spark):
+    vectors = spark.createDataFrame(clustered(300), VECTORS)
+    plan = neighbours.nearest_vectors(vectors, vectors, leaf=30)._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit [query_id" in plan and "collect_list" not in plan

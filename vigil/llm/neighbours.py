op13_neighbours: rank found neighbours with a window, sort vectors by hash

Symptom: Most CPU time of the neighbour search went into Spark's own steps around the search, not into comparing vectors.
Evidence: Of 25 s of JVM time over 51,282 vectors, 9 s merged what the trees had found for each query, as array_distinct compares all pairs, and 10 s sorted whole vectors to find equal ones.
Fix: Neighbours come as plain rows, and a dense rank orders them and drops repeats; each task already leaves out what can't be among the nearest. Equal vectors are found by sorting on their hash first.
Effect: at 0.6 GB of input CPU 301 -> 262 s, shuffle 0.19 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 110 MB; at 6 GB of input CPU 12194 -> 1121 s, shuffle 4.56 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 380 -> 26 s, peak JVM execution memory of a task 145 -> 480 MB; with hot keys, at 0.6 GB of input CPU 239 -> 212 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 106 MB.

@@ -54,8 +54,6 @@ RECALL = 0.95
 BLOCK, QUERY_BLOCK = 16_384, 16_384
 #: Pairs whose scores a task holds at once.
 PAIRS = 1 << 21
-#: What a block finds for a query; ``before`` is ``~vec_id``, so that both fields rank from high to low.
-FOUND = pa.list_(pa.struct([("score", pa.float64()), ("before", pa.int64())]))
 
 
 class Forest:
@@ -143,8 +141,9 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def candidates(vectors: DataFrame, nearest: int) -> DataFrame:
     """Every distinct row, but of equal vectors only the first by id: ``nearest``
-    of them, and one for the query that finds itself."""
-    order = Window.partitionBy("vector").orderBy("vec_id")
+    of them, and one for the query that finds itself. Hashes come first, as they
+    sort faster than whole vectors."""
+    order = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
     return vectors.dropDuplicates().withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= nearest + 1).drop("copy")
 
 
@@ -207,15 +206,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
                 [forest.search(query, most) for query in matrix(batch.column("vector"))], pa.list_(pa.int64())))
 
     def rank(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        out = [pa.table({"query_id": pa.array([], pa.int64()), "found": pa.array([], FOUND)})]
+        out = [pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
         if len(rows) and len(asked):
             query_ids, ids = asked["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
             own = matrix(rows["vector"].combine_chunks())
             for query, score, row in best_pairs(query_ids, matrix(asked["vector"].combine_chunks()), ids, own, nearest):
-                with_any, first = np.unique(query, return_index=True)
-                found = pa.StructArray.from_arrays([pa.array(score), pa.array(~ids[row])], fields=list(FOUND.value_type))
-                out.append(pa.table({"query_id": query_ids[with_any], "found": pa.ListArray.from_arrays(
-                    pa.array(np.append(first, len(query)), pa.int32()), found, type=FOUND)}))
+                out.append(pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score}))
         return pa.concat_tables(out)
 
     columns = f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}, leaves array<long>"
@@ -234,10 +230,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
 
     keys = ["leaf", "row_blocks", "query_blocks"]
     found = grid(placed, *keys[1:]).groupBy(*keys).cogroup(grid(routed, *keys[:0:-1]).groupBy(*keys)).applyInArrow(
-        rank, "query_id long, found array<struct<score:double,before:long>>")
-    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False), 1, nearest)
-    return found.groupBy("query_id").agg(best.alias("found")).select("query_id", F.posexplode("found").alias("at", "one")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), F.bitwise_not("one.before").alias("vec_id"), "one.score")
+        rank, "query_id long, vec_id long, score double")
+    # A vector that several trees find for a query comes more than once, with the same rank.
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= nearest)
+    return best.dropDuplicates(["query_id", "rank"]).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
