@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 from corpus import ODD, documents, prose
+from pyspark.sql import functions as F
+
 from vigil.llm import decontaminate
 
 
@@ -60,3 +62,17 @@ def test_reordered_and_edited_copies(spark):
     expected = set(plain(docs, items))
     assert {1, 2, 3} <= {doc_id for doc_id, _, _ in expected}
     assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in found} == expected
+
+
+def test_words_are_split_whatever_stands_around_them(spark):
+    """Made-up texts with separators at both ends, in runs, and alone."""
+    texts = ["", None, " ", "...", "one", "a b c d e", "\n--A, b\tc..d (E) f!\x00", "É\u00a0x ß 中文 😀 _ 7 k' \x7f İ z", "a b c d", "\x85a b c d e\x85 "]
+    rows = [(text, None if text is None else " ".join(words(text.lower()))) for text in texts]
+    frame = spark.createDataFrame(rows, "text string, plain string").select(
+        decontaminate._shingles(F.col("text")).alias("own"), decontaminate._shingles(F.col("plain")).alias("plain"),
+        F.size(F.regexp_extract_all(F.lower("text"), F.lit("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"), F.lit(0))).alias("words"))
+    for row in frame.collect():
+        assert row.own == row.plain
+        assert row.own is None or len(row.own) == max(row.words - 4, 0)
+    shingles = spark.createDataFrame(rows, "text string, plain string").select(decontaminate._shingles(F.col("text")))
+    assert "regexp_extract_all" not in shingles._jdf.queryExecution().optimizedPlan().toString()

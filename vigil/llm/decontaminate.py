op2_decontamination: split texts into words instead of extracting each

Symptom: Looking for benchmark passages took most of its CPU time on cutting texts into words and hashing runs of them.
Evidence: Over 0.51 GB, one stage, which reads every document for word runs that the benchmark has, took 155 task seconds out of 177.
Fix: Texts are split at what stands between words, which gives the same words as regexp_extract_all, but faster.
Effect: at 0.6 GB of input CPU 547 -> 466 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 100 -> 100 MB; at 6 GB of input CPU 3822 -> 2564 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 81 -> 58 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 338 -> 305 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 91 -> 91 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.common import let, read_table, scratch
-from vigil.llm.licenses import WORD
+from vigil.llm.licenses import BETWEEN
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -44,7 +44,8 @@ def _shingles(text: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE + 1, F.lit(0)))
         return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + j) for j in range(1, SHINGLE)]))
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), hashed)
+    # Splitting gives the words that regexp_extract_all does, but faster.
+    return let(F.array_remove(F.split(F.lower(text), f"[{BETWEEN}]+"), ""), hashed)
 
 
 def _weighted(shingles: Column) -> Column:
